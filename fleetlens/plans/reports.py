@@ -151,6 +151,10 @@ def database_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.database_state_alerts(_t(spark, data_dir, "database_snapshots"))
 
 
+def database_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.database_attribute_history(_t(spark, data_dir, "database_snapshots"))
+
+
 def database_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.database_growth(_t(spark, data_dir, "database_snapshots"))
 
@@ -166,8 +170,13 @@ def missed_inventory_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ events
 
+PARSED_EVENT_COLUMNS = ["event_id", "server_id", "ts", "received_at", "event_name", "duration_us", "cpu_us",
+                        "logical_reads", "error_number", "severity", "blocked_spid", "blocking_spid",
+                        "database_name", "message", "wait_resource", "statement_text", "is_malformed"]
+
+
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.parse_events(_t(spark, data_dir, "xevents"))
+    return ev.parse_events(_t(spark, data_dir, "xevents")).select(*PARSED_EVENT_COLUMNS)
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
