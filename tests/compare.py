@@ -51,6 +51,8 @@ def _norm(v):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
