@@ -9,6 +9,8 @@ partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +83,7 @@ def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
 
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def new_token() -> str:
+    return uuid.uuid4().hex[:12]
