@@ -87,3 +87,8 @@ def count_rows(df: DataFrame) -> int:
 
 def new_token() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
