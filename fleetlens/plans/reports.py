@@ -18,6 +18,7 @@ from fleetlens.operators import fleet as fl
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import links as lk
 from fleetlens.operators import metrics as mt
+from fleetlens.operators import models as md
 from fleetlens.operators import registry as rg
 from fleetlens.operators import replication as rp
 from fleetlens.sources.tables import read_table, scan_table
@@ -328,3 +329,34 @@ def idle_databases(spark: SparkSession, data_dir: str, window_start: str = "2026
     latest = inv.latest_run(_t(spark, data_dir, "database_snapshots"))
     parsed = parse_events(spark, data_dir).filter(~F.col("is_malformed"))
     return fl.idle_databases(latest, _t(spark, data_dir, "backups"), parsed, window_start, window_end)
+
+
+# ------------------------------------------------------ models and scores
+
+def statement_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Statement shapes grouped into workload families by text and cost."""
+    return md.statement_clusters(_statements(spark, data_dir), k)
+
+
+def server_workload_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Servers grouped by similar counter and event profiles, for capacity planning."""
+    feats = md.server_workload_features(counter_rates(spark, data_dir), _t(spark, data_dir, "perf_counters"),
+                                        parse_events(spark, data_dir))
+    return md.server_workload_clusters(feats, k)
+
+
+def cpu_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
+    """Hourly CPU forecast for the day after each server's last sample."""
+    return md.cpu_forecast(_t(spark, data_dir, "perf_counters"), history_days)
+
+
+def replication_lag_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                             horizon_hours: float = 6.0) -> DataFrame:
+    """Replication jobs expected to be late within the next hours."""
+    return md.replication_lag_forecast(_t(spark, data_dir, "repl_commands"), as_of, horizon_hours,
+                                       max_lag_s=MAX_REPLICATION_LAG_S)
+
+
+def server_risk_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Incident-risk score per active server from its health scorecard."""
+    return md.server_risk_score(fleet_health_scorecard(spark, data_dir, as_of))
