@@ -160,7 +160,7 @@ class ConflictingRows(ValueError):
     """A batch holds two different rows with one key."""
 
 
-def append_history(spark: SparkSession, history_path: str, batch: DataFrame, key: str = "backup_id",
+def append_history(spark: SparkSession, history_path: str, batch: DataFrame, key="backup_id",
                    time_col: str = "finished_at", part_col: str = "finish_date") -> DataFrame:
     """Append the batch rows not stored yet to a partitioned history table.
 
