@@ -86,16 +86,18 @@ def previous_values(df: DataFrame, keys: list[str], order_cols: list[str], chunk
     it.
     """
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
-    base = df.withColumn("_chunk", chunk)
-    out = base.withColumn("_first_in_chunk", F.row_number().over(w) == 1)
+    out = (df.withColumn("_chunk", chunk)
+           .withColumn("_first_in_chunk", F.row_number().over(w) == 1)
+           .withColumn("_last_in_chunk", F.lead(F.lit(1)).over(w).isNull()))
     for c in value_cols:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
-    last = (base.groupBy(*keys, "_chunk")
-            .agg(F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_last")))
+    # The per-chunk summary comes from the same windowed rows, so the input
+    # is read and shuffled once and the exchange is reused.
+    last = out.filter("_last_in_chunk").select(*keys, "_chunk", F.struct(*value_cols).alias("_last"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     carry = last.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_carry"))
     out = out.join(carry, [*keys, "_chunk"], "left")
     for c in value_cols:
         out = out.withColumn(prefix + c, F.when(F.col("_first_in_chunk"), F.col("_carry")[c])
                              .otherwise(F.col(prefix + c)))
-    return out.drop("_chunk", "_first_in_chunk", "_carry")
+    return out.drop("_chunk", "_first_in_chunk", "_last_in_chunk", "_carry")

@@ -97,13 +97,15 @@ def select_targets(servers: DataFrame, server_ids: list[int] | DataFrame | None
     return servers.filter(F.col("server_id").isin(list(server_ids)))
 
 
-def _duplicate_names(df: DataFrame, table: str, id_col: str, name_col: str) -> DataFrame:
+def _duplicate_flags(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """``row_id`` and a flag for non-blank names shared (ignoring case and
+    trailing spaces) with another row.  The count per key is a window over a
+    registry table, whose size is the fleet's, not the collected data's."""
     key = rtrim_key(name_col)
-    named = df.select(F.col(id_col).alias("row_id"), key.alias("_k")).filter(
-        F.col("_k").isNotNull() & (F.col("_k") != ""))
-    dup_keys = named.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return (named.join(dup_keys, "_k", "left_semi")
-            .select(F.lit(table).alias("table_name"), "row_id", F.lit("duplicate_name").alias("issue")))
+    named = key.isNotNull() & (key != "")
+    w = Window.partitionBy(key)
+    return df.select(F.col(id_col).alias("row_id"),
+                     (named & (F.count(F.lit(1)).over(w) > 1)).alias("_dup"), *[c for c in df.columns])
 
 
 def audit_registry(servers: DataFrame, environments: DataFrame, purposes: DataFrame) -> DataFrame:
@@ -111,31 +113,31 @@ def audit_registry(servers: DataFrame, environments: DataFrame, purposes: DataFr
 
     Returns ``table_name, row_id, issue``.  Names compare as
     ``lower(rtrim(name))`` so leading spaces count; blank names are not also
-    duplicates.  Duplicates are found by grouping on the key and joining back
-    (no all-pairs comparison).
+    duplicates.  Each table is read once: its issues are computed as flags on
+    the row and turned into rows with a generator.
     """
-    s = servers
-    orphan_env = (s.filter(F.col("environment_id").isNotNull())
-                  .join(environments.select("environment_id"), "environment_id", "left_anti")
-                  .select(F.lit("servers").alias("table_name"), F.col("server_id").alias("row_id"),
-                          F.lit("orphan_environment").alias("issue")))
-    orphan_pur = (s.filter(F.col("purpose_id").isNotNull())
-                  .join(purposes.select("purpose_id"), "purpose_id", "left_anti")
-                  .select(F.lit("servers").alias("table_name"), F.col("server_id").alias("row_id"),
-                          F.lit("orphan_purpose").alias("issue")))
-    blank = (s.filter(F.col("server_name").isNull() | (F.rtrim("server_name") == ""))
-             .select(F.lit("servers").alias("table_name"), F.col("server_id").alias("row_id"),
-                     F.lit("blank_name").alias("issue")))
-    placeholder = (s.filter(F.col("remote_user").isNull() | (F.trim("remote_user") == "")
-                            | (F.col("remote_user") == "?"))
-                   .select(F.lit("servers").alias("table_name"), F.col("server_id").alias("row_id"),
-                           F.lit("placeholder_user").alias("issue")))
-    out = (orphan_env.unionByName(orphan_pur).unionByName(blank)
-           .unionByName(_duplicate_names(s, "servers", "server_id", "server_name"))
-           .unionByName(placeholder)
-           .unionByName(_duplicate_names(purposes, "purposes", "purpose_id", "purpose_name"))
-           .unionByName(_duplicate_names(environments, "environments", "environment_id",
-                                         "environment_name")))
+    env_ids = environments.select("environment_id", F.lit(True).alias("_env_known")).distinct()
+    pur_ids = purposes.select("purpose_id", F.lit(True).alias("_pur_known")).distinct()
+    s = (_duplicate_flags(servers, "server_id", "server_name")
+         .join(env_ids, "environment_id", "left").join(pur_ids, "purpose_id", "left"))
+    blank = F.col("server_name").isNull() | (F.rtrim("server_name") == "")
+    issues = F.array(
+        F.when(F.col("environment_id").isNotNull() & F.col("_env_known").isNull(), F.lit("orphan_environment")),
+        F.when(F.col("purpose_id").isNotNull() & F.col("_pur_known").isNull(), F.lit("orphan_purpose")),
+        F.when(blank, F.lit("blank_name")),
+        F.when(F.col("_dup"), F.lit("duplicate_name")),
+        F.when(F.col("remote_user").isNull() | (F.trim("remote_user") == "") | (F.col("remote_user") == "?"),
+               F.lit("placeholder_user")))
+    server_issues = s.select(F.lit("servers").alias("table_name"), "row_id", F.explode(issues).alias("issue"))
+    lookups = [
+        _duplicate_flags(purposes, "purpose_id", "purpose_name").filter("_dup")
+        .select(F.lit("purposes").alias("table_name"), "row_id", F.lit("duplicate_name").alias("issue")),
+        _duplicate_flags(environments, "environment_id", "environment_name").filter("_dup")
+        .select(F.lit("environments").alias("table_name"), "row_id", F.lit("duplicate_name").alias("issue")),
+    ]
+    out = server_issues.filter(F.col("issue").isNotNull())
+    for part in lookups:
+        out = out.unionByName(part)
     return out.distinct()
 
 
