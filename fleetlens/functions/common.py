@@ -101,3 +101,44 @@ def previous_values(df: DataFrame, keys: list[str], order_cols: list[str], chunk
         out = out.withColumn(prefix + c, F.when(F.col("_first_in_chunk"), F.col("_carry")[c])
                              .otherwise(F.col(prefix + c)))
     return out.drop("_chunk", "_first_in_chunk", "_last_in_chunk", "_carry")
+
+
+def number_within_keys(df: DataFrame, keys: list[str], order_cols: list[str], chunk: Column,
+                       name: str = "_rn") -> DataFrame:
+    """Number rows 1..n per ``keys`` in ``order_cols`` order, spread over chunks.
+
+    Rows are numbered within each (key, chunk) and shifted by the row counts
+    of the key's earlier chunks, taken from a one-row-per-chunk summary, so
+    a key with a large share of the rows is not numbered in a single task.
+    ``chunk`` must not decrease along ``order_cols``.
+    """
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
+    local = df.withColumn("_chunk", chunk).withColumn("_local", F.row_number().over(w).cast("long"))
+    sizes = local.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [*keys, "_chunk"])
+            .withColumn(name, F.col("_off") + F.col("_local")).drop("_chunk", "_local", "_off"))
+
+
+def previous_rows_stats(df: DataFrame, keys: list[str], order_cols: list[str], chunk: Column,
+                        value: str, rows: int) -> DataFrame:
+    """Count, mean and population standard deviation of ``value`` over the
+    previous ``rows`` rows of each key (fewer at the start).
+
+    Exact and skew-safe: rows are numbered per key, cut into blocks of
+    ``rows`` consecutive rows, and every block is copied into the next one,
+    so each window partition holds at most ``2 * rows`` rows and still sees
+    all of a row's predecessors.  Adds ``_prev_n``, ``_prev_mean`` and
+    ``_prev_std``.
+    """
+    numbered = number_within_keys(df, keys, order_cols, chunk, "_rn")
+    block = F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long")
+    copies = (numbered.withColumn("_own_block", block)
+              .withColumn("_block", F.explode(F.array(block, block + 1))))
+    w = Window.partitionBy(*keys, "_block").orderBy("_rn").rowsBetween(-rows, -1)
+    v = F.col(value).cast("double")
+    stats = (copies.withColumn("_prev_n", F.count(v).over(w))
+             .withColumn("_prev_mean", F.avg(v).over(w))
+             .withColumn("_prev_std", F.stddev_pop(v).over(w)))
+    return stats.filter(F.col("_block") == F.col("_own_block")).drop("_block", "_own_block", "_rn")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import micros_between, previous_values, whole_seconds_between
+from fleetlens.functions.common import (
+    micros_between, previous_rows_stats, previous_values, whole_seconds_between,
+)
 
 
 def counter_rates(counters: DataFrame) -> DataFrame:
@@ -119,15 +121,19 @@ def cpu_rate_correlation(rates: DataFrame, counters: DataFrame, bucket: str = "5
 
 def metric_anomalies(gauge_rows: DataFrame, baseline_rows: int = 288, min_rows: int = 30,
                      threshold: float = 4.0) -> DataFrame:
-    """Gauge samples more than ``threshold`` standard deviations from their recent past."""
+    """Gauge samples more than ``threshold`` standard deviations from their recent past.
+
+    The baseline is the previous ``baseline_rows`` samples of the same server
+    and counter, computed with bounded window partitions (see
+    ``previous_rows_stats``) so a busy counter is not one task.
+    """
     g = gauge_rows.filter(F.col("counter_value").isNotNull())
-    w = (Window.partitionBy("server_id", "counter_name").orderBy("ts", "sample_id")
-         .rowsBetween(-baseline_rows, -1))
+    h = previous_rows_stats(g, ["server_id", "counter_name"], ["ts", "sample_id"], F.to_date("ts"),
+                            "counter_value", baseline_rows)
     v = F.col("counter_value").cast("double")
-    h = (g.withColumn("_n", F.count(v).over(w)).withColumn("baseline_mean", F.avg(v).over(w))
-         .withColumn("baseline_std", F.stddev_pop(v).over(w)))
-    z = (v - F.col("baseline_mean")) / F.col("baseline_std")
-    return (h.filter((F.col("_n") >= min_rows) & (F.col("baseline_std") > 0))
+    z = (v - F.col("_prev_mean")) / F.col("_prev_std")
+    return (h.filter((F.col("_prev_n") >= min_rows) & (F.col("_prev_std") > 0))
             .withColumn("zscore", z).filter(F.abs("zscore") > threshold)
             .select("sample_id", "server_id", "counter_name", "ts", "counter_value",
-                    "baseline_mean", "baseline_std", "zscore"))
+                    F.col("_prev_mean").alias("baseline_mean"), F.col("_prev_std").alias("baseline_std"),
+                    "zscore"))
