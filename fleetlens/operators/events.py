@@ -38,17 +38,17 @@ def parse_events(xevents: DataFrame, fields: dict[str, str] = EVENT_FIELDS,
     Adds ``event_name``, one column per entry of ``fields`` (name -> type),
     ``statement_text`` and ``is_malformed``.  The first occurrence of a
     repeated field wins; a value that is not a valid number is NULL.
-    Payloads are parsed where they are read, before redeliveries are
-    collapsed, so the shuffle carries typed columns instead of raw XML.
+    Redeliveries are collapsed first (measured faster than parsing every
+    delivery and collapsing typed rows), then each event is parsed once.
     """
+    x = first_deliveries(xevents) if dedupe else xevents
     parsed = parse_payload(F.col("payload"))
-    p = xevents.withColumn("_p", parsed).withColumn("is_malformed", is_malformed(F.col("_p"), F.col("payload")))
+    p = x.withColumn("_p", parsed).withColumn("is_malformed", is_malformed(F.col("_p"), F.col("payload")))
     ok = ~F.col("is_malformed")
     typed = [F.when(ok, typed_field(F.col("_p"), name, dtype)).alias(name) for name, dtype in fields.items()]
-    keep = [c for c in xevents.columns if c != "payload"]
-    out = p.select(*keep, F.when(ok, F.col("_p._name")).alias("event_name"), *typed,
-                   F.when(ok, statement_text(F.col("_p"))).alias("statement_text"), "is_malformed")
-    return first_deliveries(out) if dedupe else out
+    keep = [c for c in x.columns if c != "payload"]
+    return p.select(*keep, F.when(ok, F.col("_p._name")).alias("event_name"), *typed,
+                    F.when(ok, statement_text(F.col("_p"))).alias("statement_text"), "is_malformed")
 
 
 def event_summary(parsed: DataFrame, bucket: str = "1 hour") -> DataFrame:

@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import seconds_between, ts_lit
+from fleetlens.session import shared_dir
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint a feature table (one row per shape or server) to the shared
+    folder, so the model stages do not recompute it from the raw tables and
+    a lost executor does not either."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _log1p(c):
@@ -31,8 +40,8 @@ def statement_clusters(stmts: DataFrame, k: int = 8, seed: int = 7, text_feature
         F.count(F.lit(1)).alias("executions"), F.avg("duration_us").alias("avg_duration_us"),
         F.avg("cpu_us").alias("avg_cpu_us"), F.avg("logical_reads").alias("avg_logical_reads"),
         F.countDistinct("server_id").alias("server_count"))
-    feats = shapes.select("*", *[_log1p(c).alias("_l_" + c) for c in
-                                 ("executions", "avg_duration_us", "avg_cpu_us", "avg_logical_reads")])
+    feats = _materialise(shapes.select("*", *[_log1p(c).alias("_l_" + c) for c in
+                                              ("executions", "avg_duration_us", "avg_cpu_us", "avg_logical_reads")]))
     stages = [
         RegexTokenizer(inputCol="shape", outputCol="_tok", pattern=r"[^a-z_]+", toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=text_features, binary=True),
@@ -72,8 +81,8 @@ WORKLOAD_FEATURES = ["cpu_percent", "user_connections", "page_life_expectancy",
 
 def server_workload_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group servers with similar workload profiles (k-means on log-scaled features)."""
-    logged = features.select("server_id", *[_log1p(c).alias("_l_" + c) for c in WORKLOAD_FEATURES],
-                             *WORKLOAD_FEATURES)
+    logged = _materialise(features.select("server_id", *[_log1p(c).alias("_l_" + c) for c in WORKLOAD_FEATURES],
+                                          *WORKLOAD_FEATURES))
     n = logged.count()
     stages = [VectorAssembler(inputCols=["_l_" + c for c in WORKLOAD_FEATURES], outputCol="_raw"),
               StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
