@@ -126,19 +126,45 @@ def previous_rows_stats(df: DataFrame, keys: list[str], order_cols: list[str], c
     """Count, mean and population standard deviation of ``value`` over the
     previous ``rows`` rows of each key (fewer at the start).
 
-    Exact and skew-safe: rows are numbered per key, cut into blocks of
-    ``rows`` consecutive rows, and every block is copied into the next one,
-    so each window partition holds at most ``2 * rows`` rows and still sees
-    all of a row's predecessors.  Adds ``_prev_n``, ``_prev_mean`` and
+    Skew-safe: rows are numbered per key, cut into blocks of ``rows``
+    consecutive rows, and every block is copied into the next one, so each
+    window partition holds at most ``2 * rows`` rows and still sees all of a
+    row's predecessors.  Linear in the rows: a sliding frame would be
+    aggregated again for every row, so the frame sums are taken as the
+    difference of two running sums instead.  Values are shifted by the
+    partition's first value before summing (the variance does not change)
+    to keep the sums small, and a window whose values are all equal, found
+    from a running count of value changes, gets a deviation of exactly 0.
+    ``value`` must not be NULL.  Adds ``_prev_n``, ``_prev_mean`` and
     ``_prev_std``.
     """
     numbered = number_within_keys(df, keys, order_cols, chunk, "_rn")
     block = F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long")
     copies = (numbered.withColumn("_own_block", block)
               .withColumn("_block", F.explode(F.array(block, block + 1))))
-    w = Window.partitionBy(*keys, "_block").orderBy("_rn").rowsBetween(-rows, -1)
+    w = Window.partitionBy(*keys, "_block").orderBy("_rn")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value).cast("double")
-    stats = (copies.withColumn("_prev_n", F.count(v).over(w))
-             .withColumn("_prev_mean", F.avg(v).over(w))
-             .withColumn("_prev_std", F.stddev_pop(v).over(w)))
-    return stats.filter(F.col("_block") == F.col("_own_block")).drop("_block", "_own_block", "_rn")
+    shifted = (copies.withColumn("_ref", F.first(v).over(running))
+               .withColumn("_x", v - F.col("_ref"))
+               .withColumn("_chg", F.coalesce((F.lag(value).over(w) != F.col(value)).cast("long"), F.lit(0))))
+    sums = (shifted.withColumn("_pos", F.row_number().over(w))
+            .withColumn("_c1", F.sum("_x").over(running))
+            .withColumn("_c2", F.sum(F.col("_x") * F.col("_x")).over(running))
+            .withColumn("_cc", F.sum("_chg").over(running)))
+
+    def frame(c, back):
+        return F.lag(c, 1, 0).over(w) - F.lag(c, back, 0).over(w)
+    framed = (sums.withColumn("_s1", frame("_c1", rows + 1))
+              .withColumn("_s2", frame("_c2", rows + 1))
+              .withColumn("_changes", frame("_cc", rows))
+              .filter(F.col("_block") == F.col("_own_block"))
+              .withColumn("_prev_n", F.least(F.col("_pos") - 1, F.lit(rows)).cast("long")))
+    has = F.col("_prev_n") > 0
+    mean_x = F.col("_s1") / F.col("_prev_n")
+    var = F.greatest(F.col("_s2") / F.col("_prev_n") - mean_x * mean_x, F.lit(0.0))
+    return (framed.withColumn("_prev_mean", F.when(has, F.col("_ref") + mean_x))
+            .withColumn("_prev_std", F.when(has, F.when(F.col("_changes") == 0, F.lit(0.0))
+                                            .otherwise(F.sqrt(var))))
+            .drop("_block", "_own_block", "_rn", "_ref", "_x", "_chg", "_pos", "_c1", "_c2", "_cc", "_s1",
+                  "_s2", "_changes"))

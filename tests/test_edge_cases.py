@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.common import previous_values
+from fleetlens.functions.common import previous_rows_stats, previous_values
 from fleetlens.operators import backups as bk
 from fleetlens.operators import events as ev
 from fleetlens.operators import links as lk
@@ -201,6 +201,41 @@ def test_previous_values_match_a_plain_lag_across_days(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_previous_rows_stats_match_a_brute_force_window(spark):
+    import math
+    import random
+    import statistics
+    rnd = random.Random(7)
+    rows = []
+    # Key 0 spans many blocks, key 1 has long constant runs and huge values,
+    # key 2 has a single row.
+    for i in range(230):
+        rows.append((0, T0 + dt.timedelta(minutes=37 * i), i, rnd.randint(-50, 50)))
+    for i in range(90):
+        rows.append((1, T0 + dt.timedelta(minutes=11 * i), 1000 + i, 10 ** 15 + (0 if i < 40 or i > 60 else i)))
+    rows.append((2, T0, 5000, 3))
+    df = spark.createDataFrame(rows, "key int, t timestamp_ntz, sid long, v long")
+    size = 25
+    got = {r.sid: r for r in previous_rows_stats(df, ["key"], ["t", "sid"], F.to_date("t"), "v", size).collect()}
+    assert len(got) == len(rows)
+    for key in (0, 1, 2):
+        series = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(series):
+            prev = [x[3] for x in series[max(0, i - size):i]]
+            g = got[r[2]]
+            assert g._prev_n == len(prev)
+            if not prev:
+                assert g._prev_mean is None and g._prev_std is None
+                continue
+            mean = sum(prev) / len(prev)
+            std = statistics.pstdev(prev)
+            assert math.isclose(g._prev_mean, mean, rel_tol=1e-12, abs_tol=1e-9)
+            if len(set(prev)) == 1:
+                assert g._prev_std == 0.0
+            else:
+                assert math.isclose(g._prev_std, std, rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_delivered_after_as_of_is_pending(spark):
     as_of = dt.datetime(2027, 1, 1)
     c = spark.createDataFrame([(1, 1, "j", "t", as_of - dt.timedelta(hours=2), as_of + dt.timedelta(seconds=1))],
