@@ -128,7 +128,7 @@ def backup_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backup_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bk.backup_duration_outliers(backup_history(spark, data_dir))
+    return bk.backup_duration_outliers(bk.backup_durations(_t(spark, data_dir, "backups")))
 
 
 # --------------------------------------------------------------- inventory
