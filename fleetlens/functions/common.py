@@ -67,6 +67,16 @@ def ols_slope(x, y) -> Column:
     return F.when(F.var_pop(col(x)) > 0, F.covar_pop(col(y), col(x)) / F.var_pop(col(x)))
 
 
+def small_distinct_count(c) -> Column:
+    """Distinct non-NULL values of ``c`` in a group, for groups whose distinct
+    values are few by nature (servers of the fleet, databases of a server,
+    days of a history).  Kept as one set per group, so the aggregation runs
+    in a single pass instead of Spark's expand-and-aggregate-twice rewrite of
+    a distinct count beside other aggregates.
+    """
+    return F.size(F.collect_set(col(c))).cast("long")
+
+
 def dedupe(df: DataFrame) -> DataFrame:
     """Collapse exact repeated rows (a shuffle on all columns, map-side combined)."""
     return df.dropDuplicates()

@@ -9,7 +9,7 @@ field instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,18 @@ def parse_payload(payload) -> Column:
                       EVENT_XML_SCHEMA, XML_OPTIONS)
 
 
+def with_parsed(df: DataFrame, parse: Column, name: str = "_p") -> DataFrame:
+    """``df`` with the parsed struct ``parse`` added as column ``name``.
+
+    The struct comes out of a one-row generator.  Catalyst pushes a filter on
+    a projected column below the projection by inlining its expression, so a
+    filter on a parsed field (the event name, say) would parse every payload
+    again; filters on generator output stay above the generator, and each
+    payload is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse.alias(name)))))
+
+
 def is_malformed(parsed: Column, payload: Column) -> Column:
     return (parsed.isNull() | parsed["_corrupt_record"].isNotNull()
             | ~F.regexp_like(payload, F.lit(_EVENT_ROOT)))

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import name_key, seconds_between, ts_lit
+from fleetlens.functions.common import name_key, seconds_between, small_distinct_count, ts_lit
 from fleetlens.functions.events import (
     EVENT_FIELDS, is_malformed, parse_deadlock, parse_payload, statement_shape, statement_text,
-    typed_field,
+    typed_field, with_parsed,
 )
 
 STATEMENT_EVENTS = ["statement_done", "rpc_done"]
@@ -42,8 +42,8 @@ def parse_events(xevents: DataFrame, fields: dict[str, str] = EVENT_FIELDS,
     delivery and collapsing typed rows), then each event is parsed once.
     """
     x = first_deliveries(xevents) if dedupe else xevents
-    parsed = parse_payload(F.col("payload"))
-    p = x.withColumn("_p", parsed).withColumn("is_malformed", is_malformed(F.col("_p"), F.col("payload")))
+    p = (with_parsed(x, parse_payload(F.col("payload")))
+         .withColumn("is_malformed", is_malformed(F.col("_p"), F.col("payload"))))
     ok = ~F.col("is_malformed")
     typed = [F.when(ok, typed_field(F.col("_p"), name, dtype)).alias(name) for name, dtype in fields.items()]
     keep = [c for c in x.columns if c != "payload"]
@@ -89,7 +89,7 @@ def top_statements(stmts: DataFrame, k: int = 20) -> DataFrame:
         F.sum("duration_us").alias("total_duration_us"),
         F.sum("cpu_us").alias("total_cpu_us"),
         F.sum("logical_reads").alias("total_logical_reads"),
-        F.countDistinct("server_id").alias("server_count"))
+        small_distinct_count("server_id").alias("server_count"))
     w = Window.orderBy(F.desc_nulls_last("total_duration_us"), "shape")
     top = g.orderBy(F.desc_nulls_last("total_duration_us"), "shape").limit(k)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "shape", "executions",
@@ -102,7 +102,7 @@ def error_summary(parsed: DataFrame) -> DataFrame:
     return (e.groupBy("server_id", F.to_date("ts").alias("day"), "error_number")
             .agg(F.count(F.lit(1)).alias("error_count"),
                  F.max("severity").alias("max_severity"),
-                 F.countDistinct(name_key("database_name")).alias("database_count"),
+                 small_distinct_count(name_key("database_name")).alias("database_count"),
                  F.min_by("message", F.struct("ts", "event_id")).alias("sample_message")))
 
 
@@ -110,30 +110,29 @@ def blocking_chains(parsed: DataFrame) -> DataFrame:
     """Blocking chains (reports sharing server and ts) and their head blockers.
 
     Head blockers are blocking spids that are not blocked in the same chain,
-    found with set functions over the chain's distinct spids.
+    found with set functions over the chain's distinct spids; the blocked
+    count is the size of the blocked set, so the whole chain is one
+    aggregation without a distinct-aggregate rewrite.
     """
     r = parsed.filter(~F.col("is_malformed") & (F.col("event_name") == "blocked_report"))
     g = r.groupBy("server_id", "ts").agg(
         F.count(F.lit(1)).alias("report_count"),
-        F.countDistinct("blocked_spid").alias("blocked_count"),
         F.collect_set("blocked_spid").alias("_blocked"),
         F.collect_set("blocking_spid").alias("_blocking"),
         F.max("duration_us").alias("max_wait_us"),
         F.max_by(F.struct("database_name"), F.struct(F.col("duration_us"), F.negative("event_id")))
         .alias("_db"))
-    return g.select("server_id", "ts", "report_count", "blocked_count",
+    return g.select("server_id", "ts", "report_count", F.size("_blocked").cast("long").alias("blocked_count"),
                     F.array_sort(F.array_except("_blocking", "_blocked")).alias("head_blockers"),
                     "max_wait_us", F.col("_db.database_name").alias("database_name"))
 
 
 def deadlock_victims(xevents: DataFrame) -> DataFrame:
     """Victim spid, process count and victim statement of each deadlock."""
-    x = first_deliveries(xevents)
-    p = parse_payload(F.col("payload"))
-    x = x.withColumn("_p", p).filter(~is_malformed(F.col("_p"), F.col("payload"))
-                                     & (F.col("_p._name") == "deadlock_report"))
-    g = parse_deadlock(F.col("payload"))
-    graph = F.get(F.filter(g["data"], lambda d: d["_name"] == F.lit("graph")), 0)["value"]["deadlock"]
+    x = with_parsed(first_deliveries(xevents), parse_payload(F.col("payload")))
+    x = x.filter(~is_malformed(F.col("_p"), F.col("payload")) & (F.col("_p._name") == "deadlock_report"))
+    x = with_parsed(x, parse_deadlock(F.col("payload")), "_g")
+    graph = F.get(F.filter(F.col("_g.data"), lambda d: d["_name"] == F.lit("graph")), 0)["value"]["deadlock"]
     victim_id = F.get(graph["victim-list"]["victimProcess"], 0)["_id"]
     procs = graph["process-list"]["process"]
     victim = F.get(F.filter(procs, lambda pr: pr["_id"] == victim_id), 0)

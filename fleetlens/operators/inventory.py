@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import days_since, ols_slope, ts_lit
+from fleetlens.functions.common import days_since, ols_slope, small_distinct_count, ts_lit
 
 ORIGIN = "2026-10-01 00:00:00"
 SYSTEM_DATABASES = ["master", "model", "msdb", "tempdb"]
@@ -36,7 +36,7 @@ def inventory_summary(described_servers: DataFrame, snapshots: DataFrame) -> Dat
     """
     per_server = (latest_run(snapshots).dropDuplicates(["server_id", "database_name", "snapshot_at"])
                   .groupBy("server_id")
-                  .agg(F.countDistinct("database_name").alias("_dbs"),
+                  .agg(small_distinct_count("database_name").alias("_dbs"),
                        F.sum("size_mb").alias("_mb")))
     s = described_servers.select("server_id", "environment_name", "purpose_name").join(
         per_server, "server_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import (
-    micros_between, previous_rows_stats, previous_values, whole_seconds_between,
+    micros_between, previous_rows_stats, previous_values, small_distinct_count, whole_seconds_between,
 )
 
 
@@ -66,7 +66,7 @@ def server_restarts(rates: DataFrame, within_s: int = 600, min_counters: int = 2
     starts = r.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(within_s * 1_000_000)), 1).otherwise(0))
     grp = starts.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (grp.groupBy("server_id", "_g")
-            .agg(F.min("ts").alias("first_reset"), F.countDistinct("counter_name").alias("counters_reset"))
+            .agg(F.min("ts").alias("first_reset"), small_distinct_count("counter_name").alias("counters_reset"))
             .filter(F.col("counters_reset") >= min_counters)
             .select("server_id", "first_reset", "counters_reset"))
 

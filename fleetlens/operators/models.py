@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, Vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import seconds_between, ts_lit
+from fleetlens.functions.common import seconds_between, small_distinct_count, ts_lit
 from fleetlens.session import shared_dir
 
 
@@ -39,7 +39,7 @@ def statement_clusters(stmts: DataFrame, k: int = 8, seed: int = 7, text_feature
     shapes = stmts.groupBy("shape").agg(
         F.count(F.lit(1)).alias("executions"), F.avg("duration_us").alias("avg_duration_us"),
         F.avg("cpu_us").alias("avg_cpu_us"), F.avg("logical_reads").alias("avg_logical_reads"),
-        F.countDistinct("server_id").alias("server_count"))
+        small_distinct_count("server_id").alias("server_count"))
     feats = _materialise(shapes.select("*", *[_log1p(c).alias("_l_" + c) for c in
                                               ("executions", "avg_duration_us", "avg_cpu_us", "avg_logical_reads")]))
     stages = [
@@ -67,9 +67,9 @@ def server_workload_features(rates: DataFrame, counters: DataFrame, parsed: Data
                   .agg(F.avg("rate")))
     ev = (parsed.filter(~F.col("is_malformed")).groupBy("server_id")
           .agg((F.count_if(F.col("event_name").isin("statement_done", "rpc_done"))
-                / F.greatest(F.countDistinct(F.to_date("ts")), F.lit(1))).alias("statements_per_day"),
+                / F.greatest(small_distinct_count(F.to_date("ts")), F.lit(1))).alias("statements_per_day"),
                (F.count_if(F.col("event_name") == "error_raised")
-                / F.greatest(F.countDistinct(F.to_date("ts")), F.lit(1))).alias("errors_per_day"),
+                / F.greatest(small_distinct_count(F.to_date("ts")), F.lit(1))).alias("errors_per_day"),
                F.avg("duration_us").alias("avg_duration_us")))
     return gauges.join(rate_means, "server_id", "full_outer").join(ev, "server_id", "full_outer")
 
