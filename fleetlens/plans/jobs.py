@@ -129,7 +129,9 @@ def ingest_perf_counters(spark: SparkSession, data_dir: str, store: str | None =
     """
     store = _store(spark, store, "ingest_perf_counters")
     rows = incoming if incoming is not None else read_table(spark, data_dir, "perf_counters")
-    rows = rows.dropDuplicates().withColumn("sample_date", F.to_date("ts"))
+    # Rows with one sample_id are copies, so the merge's one-row-per-key
+    # reduction also removes repeats; no separate dedupe shuffle is needed.
+    rows = rows.withColumn("sample_date", F.to_date("ts"))
     merge_partitions(spark, rows, f"{store}/perf_counters", COUNTER_TABLE, "sample_date", "sample_id", store=store)
     return _read_partitioned(spark, f"{store}/perf_counters", COUNTER_TABLE).select(*COUNTER_TABLE.names)
 
@@ -147,7 +149,7 @@ def ingest_repl_commands(spark: SparkSession, data_dir: str, store: str | None =
     """
     store = _store(spark, store, "ingest_repl_commands")
     rows = incoming if incoming is not None else read_table(spark, data_dir, "repl_commands")
-    rows = (rows.dropDuplicates(["command_id"]).withColumn("commit_date", F.to_date("committed_at"))
+    rows = (rows.withColumn("commit_date", F.to_date("committed_at"))
             .withColumn("clock_skew", F.coalesce(F.col("delivered_at") < F.col("committed_at"), F.lit(False))))
     merge_partitions(spark, rows, f"{store}/repl_commands", COMMAND_TABLE, "commit_date", "command_id",
                      prefer="_src", store=store)

@@ -50,6 +50,17 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/v-{versions[-1]:05d}" if versions else None
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it touches
+    (tasks x partitions small files).  The rebalance hint lets adaptive
+    execution put each partition's rows into few tasks, split a partition
+    that holds a large share of the rows, and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_new_version(spark: SparkSession, df: DataFrame, table_dir: str,
                       partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of a versioned table; returns its path.
@@ -60,7 +71,7 @@ def write_new_version(spark: SparkSession, df: DataFrame, table_dir: str,
     versions = list_versions(spark, table_dir)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{table_dir.rstrip('/')}/v-{nxt:05d}"
-    writer = df.write.mode("overwrite")
+    writer = (_by_partition(df, partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -73,12 +84,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Relies on dynamic partition overwrite, so partitions that receive no rows
     are left alone and a rerun of the same input leaves the same table.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    _by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def count_rows(df: DataFrame) -> int:

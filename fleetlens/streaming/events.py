@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.common import micros_between
 from fleetlens.operators.events import parse_events
 from fleetlens.session import new_run_dir
+from fleetlens.sinks import append_partitions, path_exists
 from fleetlens.sources.streams import stream_table
 from fleetlens.streaming.common import append_parquet, event_time, run_available
 
@@ -69,7 +70,6 @@ def ingest_event_batch(spark: SparkSession, batch: DataFrame, store: str) -> Non
     good = parsed.filter(~F.col("is_malformed")).select(*INGESTED_EVENT_COLUMNS)
     bad = batch.join(parsed.filter("is_malformed").select("event_id", "received_at"),
                      ["event_id", "received_at"], "left_semi").withColumn("reason", F.lit("malformed_payload"))
-    from fleetlens.sinks import path_exists
     if path_exists(spark, events_path):
         dates = good.select("event_date").distinct()
         stored = (spark.read.schema(INGESTED_EVENT_SCHEMA).parquet(events_path)
@@ -79,7 +79,7 @@ def ingest_event_batch(spark: SparkSession, batch: DataFrame, store: str) -> Non
         seen = spark.read.parquet(bad_path).select("event_id")
         bad = bad.join(seen, "event_id", "left_anti")
     bad.write.mode("append").parquet(bad_path)
-    good.write.mode("append").partitionBy("event_date").parquet(events_path)
+    append_partitions(good, events_path, ["event_date"])
     batch.unpersist()
 
 
