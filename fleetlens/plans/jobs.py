@@ -326,16 +326,20 @@ def backup_and_restore_registry(spark: SparkSession, data_dir: str, store: str |
     snapshot_registry(spark, data_dir, f"{store}/snapshot")
     snaps = {name: spark.read.parquet(f"{store}/snapshot/{name}") for name in REGISTRY_ORDER}
     restored = restore_registry(spark, snaps, f"{store}/restored")
+    # One plan for all nine counts: each side contributes a one-row count,
+    # and the counts are summed per table, so the checks run as one job.
+    zero = F.lit(0).cast("long")
     parts = []
     for name in REGISTRY_ORDER:
         cols = RESTORE_COLUMNS[name]
         src = read_table(spark, data_dir, name).select(*cols)
         dst = restored[name].select(*cols)
-        d = rg.compare_tables(src, dst)
-        parts.append(spark.createDataFrame(
-            [(name, sinks.count_rows(src), sinks.count_rows(dst), sinks.count_rows(d))],
-            "table_name string, source_rows bigint, restored_rows bigint, differences bigint"))
+        sides = {"source_rows": src, "restored_rows": dst, "differences": rg.compare_tables(src, dst)}
+        for measure, df in sides.items():
+            parts.append(df.agg(*[(F.count(F.lit(1)) if m == measure else zero).alias(m) for m in sides])
+                         .select(F.lit(name).alias("table_name"), *sides))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return (out.groupBy("table_name")
+            .agg(*[F.sum(m).cast("long").alias(m) for m in ("source_rows", "restored_rows", "differences")]))
