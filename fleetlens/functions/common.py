@@ -178,3 +178,53 @@ def previous_rows_stats(df: DataFrame, keys: list[str], order_cols: list[str], c
                                             .otherwise(F.sqrt(var))))
             .drop("_block", "_own_block", "_rn", "_ref", "_x", "_chg", "_pos", "_c1", "_c2", "_cc", "_s1",
                   "_s2", "_changes"))
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                      chunk_width: int = 1 << 16) -> DataFrame:
+    """Exact, linearly interpolated percentiles of an integer column per key.
+
+    Same result as ``percentile``: for ``n`` values the percentile ``p`` lies
+    at 0-based rank ``p * (n - 1)``, between the values at its floor and
+    ceiling ranks.  ``percentile`` keeps every distinct value of a group in
+    one task's memory; here no step holds a whole group.  Values are counted
+    per (key, value) with a map-side combine.  Ranks are found per key and
+    value chunk (``chunk_width`` consecutive integers, so a chunk holds at
+    most that many distinct values), shifted by the counts of the key's
+    earlier chunks from a one-row-per-chunk summary.  Only the values that
+    hold a wanted rank reach the last aggregate.  NULLs are ignored; returns
+    ``keys`` plus one DOUBLE column per entry of ``probs`` (name -> p).
+    """
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_chunk", F.floor(F.col(value) / F.lit(chunk_width)).cast("long")))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_before", F.coalesce(F.sum("_c").over(in_chunk), F.lit(0)))
+    sizes = counts.groupBy(*keys, "_chunk").agg(F.sum("_c").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+                           F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"))
+    ranked = (local.join(offsets, [*keys, "_chunk"])
+              .withColumn("_start", F.col("_off") + F.col("_before"))
+              .withColumn("_end", F.col("_start") + F.col("_c") - 1))
+    pos = {name: F.lit(float(p)) * (F.col("_total") - 1) for name, p in probs.items()}
+    wanted = {}
+    for name, at in pos.items():
+        wanted[f"_lo_{name}"] = F.floor(at)
+        wanted[f"_hi_{name}"] = F.ceil(at)
+
+    def holds(rank):
+        return (F.col("_start") <= rank) & (rank <= F.col("_end"))
+    hit = None
+    for rank in wanted.values():
+        hit = holds(rank) if hit is None else hit | holds(rank)
+    picked = (ranked.filter(hit).groupBy(*keys)
+              .agg(F.first("_total").alias("_total"),
+                   *[F.max(F.when(holds(rank), F.col(value))).alias(n) for n, rank in wanted.items()]))
+    out = []
+    for name, p in probs.items():
+        at = F.lit(float(p)) * (F.col("_total") - 1)
+        lo, hi = F.col(f"_lo_{name}").cast("double"), F.col(f"_hi_{name}").cast("double")
+        out.append(F.when(F.floor(at) == F.ceil(at), lo)
+                   .otherwise((F.ceil(at) - at) * lo + (at - F.floor(at)) * hi).alias(name))
+    return picked.select(*keys, *out)
+

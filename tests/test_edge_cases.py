@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.common import previous_rows_stats, previous_values
+from fleetlens.functions.common import exact_percentiles, previous_rows_stats, previous_values
 from fleetlens.operators import backups as bk
 from fleetlens.operators import events as ev
 from fleetlens.operators import links as lk
@@ -236,6 +236,25 @@ def test_previous_rows_stats_match_a_brute_force_window(spark):
                 assert math.isclose(g._prev_std, std, rel_tol=1e-6, abs_tol=1e-6)
 
 
+def test_exact_percentiles_match_spark_percentile(spark):
+    import math
+    import random
+    rnd = random.Random(11)
+    rows = [(0, rnd.randint(-5000, 5000)) for _ in range(3000)]          # hot key over many chunks
+    rows += [(1, v) for v in (7, 7, 7, 7)]                                # one repeated value
+    rows += [(2, 42), (2, None)]                                          # one value and a NULL
+    rows += [(3, rnd.choice([10, 20, 20, 1000])) for _ in range(101)]     # heavy repeats
+    df = spark.createDataFrame(rows, "key int, v long")
+    probs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
+    got = {r.key: r for r in exact_percentiles(df, ["key"], "v", probs, chunk_width=64).collect()}
+    want = {r.key: r for r in df.groupBy("key").agg(
+        *[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
+    assert set(got) == set(want) == {0, 1, 2, 3}
+    for k in want:
+        for n in probs:
+            assert math.isclose(got[k][n], want[k][n], rel_tol=1e-12, abs_tol=1e-9), (k, n)
+
+
 def test_delivered_after_as_of_is_pending(spark):
     as_of = dt.datetime(2027, 1, 1)
     c = spark.createDataFrame([(1, 1, "j", "t", as_of - dt.timedelta(hours=2), as_of + dt.timedelta(seconds=1))],
