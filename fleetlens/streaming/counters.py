@@ -60,7 +60,9 @@ def _rates(bucket_us: int):
         cutoff = (wm_us // bucket_us) * bucket_us
         final = rows[rows["ts"] < cutoff]
         keep = rows[rows["ts"] >= cutoff]
-        out = pd.DataFrame(columns=["server_id", "counter_name", "bucket_start", "mean_rate", "rate_count"])
+        out = pd.DataFrame({"server_id": pd.Series(dtype="int64"), "counter_name": pd.Series(dtype="object"),
+                            "bucket_start": pd.Series(dtype="datetime64[us]"),
+                            "mean_rate": pd.Series(dtype="float64"), "rate_count": pd.Series(dtype="int64")})
         if len(final):
             prev_ts = final["ts"].shift(1)
             prev_val = final["val"].shift(1)
@@ -81,8 +83,6 @@ def _rates(bucket_us: int):
                       last_ts, last_sid, last_val))
         if len(keep):
             state.setTimeoutTimestamp(int(((keep["ts"].min() // bucket_us) + 1) * bucket_us // 1000))
-        elif state.hasTimedOut:
-            pass
         yield out
     return update
 
