@@ -21,6 +21,7 @@ from fleetlens.operators import metrics as mt
 from fleetlens.operators import models as md
 from fleetlens.operators import registry as rg
 from fleetlens.operators import replication as rp
+from fleetlens.session import shared_dir
 from fleetlens.sources.tables import read_table, scan_table
 
 AS_OF = "2027-01-01 00:00:00"
@@ -305,10 +306,15 @@ def collection_coverage(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 
 def incident_timeline(spark: SparkSession, data_dir: str, min_severity: int = 16,
                       min_block_us: int = 60_000_000) -> DataFrame:
-    parsed = parse_events(spark, data_dir)
-    errors = parsed.filter(~F.col("is_malformed") & (F.col("event_name") == "error_raised")
-                           & (F.col("severity") >= min_severity))
-    chains = ev.blocking_chains(parsed).filter(F.col("max_wait_us") >= min_block_us)
+    is_error = (F.col("event_name") == "error_raised") & (F.col("severity") >= min_severity)
+    notable = parse_events(spark, data_dir).filter(
+        ~F.col("is_malformed") & (is_error | (F.col("event_name") == "blocked_report")))
+    # Errors and blocking chains both come from this small slice; a lineage
+    # cut in the shared folder lets them share one parse of the event table.
+    shared_dir(spark)
+    notable = notable.checkpoint(eager=True)
+    errors = notable.filter(is_error)
+    chains = ev.blocking_chains(notable).filter(F.col("max_wait_us") >= min_block_us)
     bad = _t(spark, data_dir, "backups").dropDuplicates().filter(F.col("finished_at") < F.col("started_at"))
     return fl.incident_timeline(errors, deadlock_victims(spark, data_dir), chains,
                                 server_restarts(spark, data_dir), bad)
