@@ -177,7 +177,6 @@ def server_risk_score(scorecard: DataFrame) -> DataFrame:
     contrib = {name: (expr * F.lit(RISK_WEIGHTS[name])) for name, expr in parts.items()}
     scored = scorecard.select("server_id", *[c.alias("c_" + n) for n, c in contrib.items()])
     total = sum(F.col("c_" + n) for n in contrib)
-    top = F.when(total <= 0, F.lit(None).cast("string"))
     ranked = F.array(*[F.struct(F.col("c_" + n).alias("v"), F.lit(n).alias("name")) for n in contrib])
     top = F.when(total > 0, F.array_max(ranked)["name"])
     return scored.select("server_id", F.round(total, 3).alias("risk_score"), top.alias("top_factor"),
