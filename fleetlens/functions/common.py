@@ -181,7 +181,7 @@ def previous_rows_stats(df: DataFrame, keys: list[str], order_cols: list[str], c
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      chunk_width: int = 1 << 16) -> DataFrame:
+                      chunk_width: int = 1 << 16, count_col: str | None = None) -> DataFrame:
     """Exact, linearly interpolated percentiles of an integer column per key.
 
     Same result as ``percentile``: for ``n`` values the percentile ``p`` lies
@@ -193,7 +193,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     most that many distinct values), shifted by the counts of the key's
     earlier chunks from a one-row-per-chunk summary.  Only the values that
     hold a wanted rank reach the last aggregate.  NULLs are ignored; returns
-    ``keys`` plus one DOUBLE column per entry of ``probs`` (name -> p).
+    ``keys`` plus one DOUBLE column per entry of ``probs`` (name -> p), and
+    the number of non-NULL values as ``count_col`` when one is named.
     """
     counts = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
               .withColumn("_chunk", F.floor(F.col(value) / F.lit(chunk_width)).cast("long")))
@@ -226,5 +227,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
         lo, hi = F.col(f"_lo_{name}").cast("double"), F.col(f"_hi_{name}").cast("double")
         out.append(F.when(F.floor(at) == F.ceil(at), lo)
                    .otherwise((F.ceil(at) - at) * lo + (at - F.floor(at)) * hi).alias(name))
+    if count_col:
+        out.append(F.col("_total").cast("long").alias(count_col))
     return picked.select(*keys, *out)
 

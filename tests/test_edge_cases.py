@@ -246,11 +246,12 @@ def test_exact_percentiles_match_spark_percentile(spark):
     rows += [(3, rnd.choice([10, 20, 20, 1000])) for _ in range(101)]     # heavy repeats
     df = spark.createDataFrame(rows, "key int, v long")
     probs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
-    got = {r.key: r for r in exact_percentiles(df, ["key"], "v", probs, chunk_width=64).collect()}
+    got = {r.key: r for r in exact_percentiles(df, ["key"], "v", probs, chunk_width=64, count_col="n").collect()}
     want = {r.key: r for r in df.groupBy("key").agg(
-        *[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
+        F.count("v").alias("n"), *[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
     assert set(got) == set(want) == {0, 1, 2, 3}
     for k in want:
+        assert got[k].n == want[k].n
         for n in probs:
             assert math.isclose(got[k][n], want[k][n], rel_tol=1e-12, abs_tol=1e-9), (k, n)
 
