@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import langid, pieces, quality, simhash
+from fleetlens.llm import chat, decontaminate, langid, lm, pieces, quality, secrets, simhash, urls
 from fleetlens.session import configure
 
 
@@ -19,6 +19,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, by SimHash of 3-word shingles at up to 3 bits."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
@@ -51,3 +55,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identify = langid.language_function(docs, langid.learn_languages(docs.filter(~held_out)))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), identify("text").alias("_l"))
             .select("doc_id", "held_out", F.col("_l.lang").alias("lang_pred"), "_l.score", "_l.accepted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the URL rules on every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_digests(turns: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """What every formatted conversation holds, read back from its token ids and loss mask."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return chat.conversation_digests(turns, chat.share_template(turns.sparkSession, ranks_file))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edit distance and where it ends."""
+    leaks = decontaminate.leaked_items("text", _table(spark, data_dir, "benchmark"))
+    return _table(spark, data_dir, "documents").select("doc_id", F.explode(leaks).alias("_l")).select("doc_id", "_l.*")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret found in a document: its shape, digest and probability, never the secret itself."""
+    docs = _table(spark, data_dir, "documents")
+    dictionary = secrets.common_words(docs)
+    forest = secrets.train_forest(secrets.example_findings(docs), dictionary)
+    return secrets.find_secrets(docs, forest, dictionary).select(
+        "doc_id", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "before", "probability")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    docs = _table(spark, data_dir, "documents")
+    score = lm.score_function(docs, *lm.train_network(docs))
+    return docs.select("doc_id", score("text").alias("_s")).select(
+        "doc_id", "_s.n_tokens", "_s.log_likelihood",
+        F.expr("_s.log_likelihood / nullif(_s.n_tokens, 0)").alias("per_token"))
