@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chat, decontaminate, langid, lm, pieces, quality, secrets, simhash, urls
+from fleetlens.llm import chat, decontaminate, langid, lm, pieces, quality, repeats, secrets, simhash, urls
 from fleetlens.session import configure
 
 
@@ -92,3 +92,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", score("text").alias("_s")).select(
         "doc_id", "_s.n_tokens", "_s.log_likelihood",
         F.expr("_s.log_likelihood / nullif(_s.n_tokens, 0)").alias("per_token"))
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that earlier documents have are removed."""
+    docs = _table(spark, data_dir, "documents")
+    return repeats.cut_spans(docs, repeats.repeated_passages(docs)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -121,7 +121,15 @@ def example_findings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     placeholders and the long words of those documents.
     """
     some = (docs.select(F.col(id_col).alias("i"), F.col(text).alias("t")).dropna()
-            .orderBy(F.xxhash64("i"), "i").limit(texts))
+            .orderBy(F.xxhash64("i"), "i").limit(texts).repartition("i"))
+    own = (candidates(some, ["i"], "t").filter(F.col("value").rlike("^[A-Za-z]+$"))
+           .select(F.lit(0).alias("is_secret"), *FINDING))
+    # The first words of each text surround and spell what is made up.
+    shared_dir(docs.sparkSession)
+    some = some.select("i", F.slice(words(F.col("t")), 1, 6).alias("w")).checkpoint()
+
+    def first(n: int, start: int = 1) -> Column:
+        return F.slice("w", start, n)
 
     def sha(k):
         return F.sha2(F.concat_ws("/", F.col("i").cast("string"), F.lit(str(k))), 512)
@@ -130,8 +138,8 @@ def example_findings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         return F.substring(F.translate(F.base64(F.unhex(sha(k))), "+/=", "aZ7"), 1, n)
     hex40, hex32 = F.substring(sha(1), 1, 40), F.substring(sha(2), 1, 32)
     uuid = F.regexp_replace(hex32, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-    long_word = F.regexp_replace(F.array_join(F.slice(words(F.col("t")), 2, 5), ""), "[^A-Za-z]", "")
-    slug = F.lower(F.regexp_replace(F.array_join(F.slice(words(F.col("t")), 1, 5), "-"), "[^A-Za-z-]", ""))
+    long_word = F.regexp_replace(F.array_join(first(5, 2), ""), "[^A-Za-z]", "")
+    slug = F.lower(F.regexp_replace(F.array_join(first(5), "-"), "[^A-Za-z-]", ""))
     made = [  # text before the value, value, text after it, whether it is a secret
         ('token = "', hex40, '"', 1), ("TOKEN = \"", F.upper(hex40), '"!!', 1), ("api_key=", hex32, "", 1),
         ("secret: ", mixed(3, 40), "", 1), ("aws_access_key_id = ", F.concat(F.lit("AKIA"), F.upper(mixed(4, 16))), "", 1),
@@ -143,9 +151,8 @@ def example_findings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         ("/usr/share/", slug, "/index.html", 0), ("the ", long_word, ",", 0), ("", F.substring(long_word, 1, 17), "", 0),
         ("token ", long_word, "", 0), ("number ", F.rpad(F.col("i").cast("string"), 20, "0"), "", 0), ("", slug, "", 0)]
     rows = [F.struct(F.concat(F.lit(b), v, F.lit(a)).alias("line"), v.alias("made"), F.lit(s).alias("is_secret")) for b, v, a, s in made]
-    lead, tail = F.array_join(F.slice(words(F.col("t")), 1, 3), " "), F.array_join(F.slice(words(F.col("t")), 4, 2), " ")
+    lead, tail = F.array_join(first(3), " "), F.array_join(first(2, 4), " ")
     lines = some.select(lead.alias("lead"), tail.alias("tail"), F.explode(F.array(*rows)).alias("m")).select(
         F.concat_ws(" ", "lead", "m.line", "tail").alias("line"), "m.made", "m.is_secret")
-    own = candidates(some, ["i"], "t").filter(F.col("value").rlike("^[A-Za-z]+$")).select(F.lit(0).alias("is_secret"), *FINDING)
     found = candidates(lines, ["made", "is_secret"], "line").filter("is_secret = 0 or value = made").drop("made")
     return found.unionByName(own).dropDuplicates(FINDING)
