@@ -116,6 +116,29 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def row_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every row of bytes."""
+    data = np.pad(data, ((0, 0), (0, -data.shape[1] % 8)))
+    out = np.full(len(data), data.shape[1], np.uint64)
+    for word in np.ascontiguousarray(data).view("<u8").T:
+        out = (out ^ word) * BASE
+        out ^= out >> np.uint64(29)
+    return out * BASE ^ out >> np.uint64(32)
+
+
+def in_earlier(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows a smaller document also has, byte for byte, and a hash of every row."""
+    kind = row_hashes(around)
+    order = np.lexsort((doc, kind))
+    new = np.r_[True, np.diff(kind[order]) != 0][:len(order)]
+    first = np.empty_like(order)
+    first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = np.flatnonzero(doc > doc[first])
+    out = np.zeros(len(doc), dtype=bool)
+    out[later] = (around[later] == around[first[later]]).all(axis=1)
+    return out, kind
+
+
 def _compare(a: np.ndarray, b: np.ndarray, hashes: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Sign of row a against row b; their common extension is found by binary search on prefix hashes."""
     low, high = np.zeros(len(a), np.int64), np.full(len(a), data.shape[1])
@@ -157,6 +180,24 @@ def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np
     return lowest, highest
 
 
+def compress(data: bytes) -> bytes:
+    """Shuffled texts take about half the room of Spark's own compression."""
+    from zstandard import ZstdCompressor
+    return ZstdCompressor(3).compress(data)
+
+
+def decompress(data: bytes) -> bytes:
+    from zstandard import ZstdDecompressor
+    return ZstdDecompressor().decompress(data)
+
+
+def _packed(text: str):
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([compress(t.as_py() or b"") for t in texts], pa.binary())
+    return pack(F.col(text).cast("binary"))
+
+
 def _planes(x: np.ndarray) -> bytes:
     """32-bit integers with their high bytes together, which compress well."""
     return np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
@@ -263,6 +304,7 @@ def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
 def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
     """Spans that earlier documents also have, from texts with the places of their repeated anchors."""
     def send(ids, texts, places):
+        texts = [decompress(t) for t in texts]
         data = [np.pad(np.frombuffer(t, np.uint8), (BEFORE, LENGTH)) for t in texts]
         counts = [len(p) for p in places]
         around = np.concatenate([d[np.add.outer(np.array(p, dtype=int), np.arange(AROUND))]
@@ -271,30 +313,34 @@ def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
         after = np.minimum(np.repeat([len(t) for t in texts], counts) - place, LENGTH)
         before = np.minimum(place, BEFORE)
         # Equal surroundings in a later document of this batch are covered as a whole.
-        kind = np.unique(prefix_hashes(np.column_stack([around, before, after]).astype(np.uint8))[:, -1],
-                         return_inverse=True)[1]
-        least = np.full(kind.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, kind, doc)
-        later = doc > least[kind]
-        for d, s, e in _by_doc(doc[later], (place - np.minimum(before, BEFORE))[later],
-                               (place + after)[later]):
+        later, _ = in_earlier(np.column_stack([around, before, after]).astype(np.uint8), doc)
+        for d, s, e in _by_doc(doc[later], (place - before)[later], (place + after)[later]):
             yield -1 - d, s.astype("<i4").tobytes(), e.astype("<i4").tobytes()
         left = np.flatnonzero(~later)
-        core = prefix_hashes(around[left, BEFORE:BEFORE + ANCHOR])[:, -1]
-        group = ((core * BASE) >> np.uint64(32)) % np.uint64(groups)
+        group = (row_hashes(around[left, BEFORE:BEFORE + ANCHOR]) >> np.uint64(32)) % np.uint64(groups)
         for g in np.unique(group):
             k = left[group == g]
-            yield (int(g), np.ascontiguousarray(around[k]).tobytes(), doc[k].astype("<i8").tobytes(),
+            yield (int(g), compress(np.ascontiguousarray(around[k]).tobytes()), doc[k].astype("<i8").tobytes(),
                    _planes(place[k]), _planes(after[k]))
 
     def settle(rows):
-        around = np.concatenate([np.frombuffer(r[0], np.uint8).reshape(-1, AROUND) for r in rows])
+        around = np.concatenate([np.frombuffer(decompress(r[0]), np.uint8).reshape(-1, AROUND) for r in rows])
         doc = np.concatenate([np.frombuffer(r[1], "<i8") for r in rows])
         place, after = (np.concatenate([_unplaned(r[i]) for r in rows]).astype(np.int64) for i in (2, 3))
-        group = np.unique(prefix_hashes(around[:, BEFORE:BEFORE + ANCHOR])[:, -1], return_inverse=True)[1]
-        low, high = covered(group, around, np.minimum(place, BEFORE), after, doc)
+        before = np.minimum(place, BEFORE)
+        later, kind = in_earlier(np.column_stack([around, before, after]).astype(np.uint8), doc)
+        yield from _by_doc(doc[later], (place - before)[later].astype(np.int32), (place + after)[later].astype(np.int32))
+        # What is left matters only where one anchor has different surroundings.
+        group = np.unique(row_hashes(around[:, BEFORE:BEFORE + ANCHOR]), return_inverse=True)[1]
+        left = np.flatnonzero(~later)
+        least, most = np.full(len(doc), kind.max()), np.zeros(len(doc), np.uint64)
+        np.minimum.at(least, group[left], kind[left])
+        np.maximum.at(most, group[left], kind[left])
+        k = left[(least < most)[group[left]]]
+        low, high = covered(group[k], around[k], before[k], after[k], doc[k])
         hit = low <= high
-        yield from _by_doc(doc[hit], (place + low)[hit].astype(np.int32), (place + high + LENGTH)[hit].astype(np.int32))
+        yield from _by_doc(doc[k][hit], (place[k] + low)[hit].astype(np.int32),
+                           (place[k] + high + LENGTH)[hit].astype(np.int32))
     return _grouped(send, settle, docs, groups, SPANS)
 
 
@@ -311,7 +357,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     groups = total // GROUP_BYTES + 1
     places = _repeated_anchors(texts, groups).groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
-    spans = _repeated_spans(texts.join(places, "doc"), groups)
+    spans = _repeated_spans(texts.select("doc", _packed("data").alias("data")).join(places, "doc"), groups)
     return spans.groupBy("doc").agg(F.flatten(F.collect_list("start")).alias("start"),
                                     F.flatten(F.collect_list("end")).alias("end")).withColumnRenamed("doc", id_col)
 
@@ -325,7 +371,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: s
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         out = []
         for t, a, b in zip(texts, starts, ends):
-            t, a = t.as_py() or b"", a.as_py()
+            t, a = decompress(t.as_py()), a.as_py()
             if not a:
                 out.append((t, len(t), 0, 0))
                 continue
@@ -339,5 +385,5 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: s
         columns = list(zip(*out)) or [()] * 4
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           names=["kept", "n_bytes", "n_removed", "n_spans"])
-    return (docs.select(id_col, F.col(text).cast("binary").alias("_t")).join(spans, id_col, "left")
+    return (docs.select(id_col, _packed(text).alias("_t")).join(spans, id_col, "left")
             .select(id_col, cut("_t", "start", "end").alias("_c")).select(id_col, "_c.*"))
