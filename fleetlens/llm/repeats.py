@@ -35,9 +35,11 @@ AROUND = BEFORE + LENGTH
 BATCH_BYTES = 4_000_000
 # Text whose anchors are compared in one group; the number of groups follows the data.
 GROUP_BYTES = 24_000_000
+# The bytes around anchors take more room than the anchors, so they get more groups.
+SPAN_GROUPS = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
-PLACES = "doc long, at array<int>"
-SPANS = "doc long, start array<int>, end array<int>"
+PLACES = "doc long, at int"
+SPANS = "doc long, start int, end int"
 
 
 def _slide(op: Callable, x: np.ndarray, width: int) -> np.ndarray:
@@ -183,7 +185,7 @@ def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np
 def compress(data: bytes) -> bytes:
     """Shuffled texts take about half the room of Spark's own compression."""
     from zstandard import ZstdCompressor
-    return ZstdCompressor(3).compress(data)
+    return ZstdCompressor(7).compress(data)
 
 
 def decompress(data: bytes) -> bytes:
@@ -221,58 +223,66 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
         yield tuple(zip(*rows))
 
 
-def _by_doc(doc: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
-    """Values gathered by document: (doc, values...)."""
-    order = np.argsort(doc, kind="stable")
-    cuts = np.flatnonzero(np.r_[True, np.diff(doc[order]) != 0]) if len(doc) else np.zeros(0, int)
-    for a, b in zip(cuts, np.r_[cuts[1:], len(doc)]):
-        yield (int(doc[order[a]]), *(v[order[a:b]] for v in values))
+def _settled(doc: np.ndarray, *values: np.ndarray) -> tuple:
+    """Results known before the groups meet, as a packed row of their own."""
+    return (-1 - int(doc[0]) % (1 << 40), doc.astype("<i8").tobytes(), *map(_planes, values))
 
 
-def _records(rows: list[tuple], schema: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, schema)],
-                                      names=[n for n, _ in schema])
+def _records(columns: list, names: list[str], kinds: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
 def _grouped(send: Callable, settle: Callable, docs: DataFrame, groups: int, out: str) -> DataFrame:
-    """Send packed rows to numbered groups and settle each group; rows settled early pass through.
+    """Send packed rows to numbered groups and settle each group.
 
-    ``send`` yields (group, packed columns...) with the group -1 - doc for a
-    row that is settled already.
+    ``send`` yields (group, packed columns...); negative groups hold results
+    already, which pass through.  ``settle`` takes a group's rows and yields
+    result columns, the first of them document ids.
     """
-    kinds = [("g", pa.int64()), *((f"c{i}", pa.binary()) for i in range(4))]
+    names = [x.split()[0] for x in out.split(", ")]
+    kinds = [pa.int64(), *[pa.int32()] * (len(names) - 1)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _batches(batches):
             rows = [(*r, *[None] * (5 - len(r))) for r in send(*columns)]
             if rows:
-                yield _records(rows, kinds)
-
-    names = [x.split()[0] for x in out.split(", ")]
-    result = [(names[0], pa.int64()), *((n, pa.list_(pa.int32())) for n in names[1:])]
+                yield _records(list(zip(*rows)), ["g", "c0", "c1", "c2", "c3"], [pa.int64(), *[pa.binary()] * 4])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, rows = None, []
+
+        def result():
+            for columns in settle(rows):
+                yield _records(columns, names, kinds)
         for batch in batches:
-            early = []
             for g, *packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if g < 0:
-                    early.append((-1 - g, *(np.frombuffer(p, "<i4") for p in packed[:len(names) - 1])))
+                    yield _records([np.frombuffer(packed[0], "<i8"), *(_unplaned(p).astype(np.int32)
+                                                                       for p in packed[1:len(names)])], names, kinds)
                     continue
                 if g != now and rows:
-                    yield _records(list(settle(rows)), result)
+                    yield from result()
                     rows = []
                 now = g
                 rows.append(packed)
-            if early:
-                yield _records(early, result)
         if rows:
-            yield _records(list(settle(rows)), result)
+            yield from result()
     packed = docs.mapInArrow(pack, "g long, c0 binary, c1 binary, c2 binary, c3 binary")
     return packed.repartition(F.col("g")).sortWithinPartitions("g").mapInArrow(unpack, out)
 
 
+def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of each document with those that touch made one; in order of place within a document."""
+    if not len(doc):
+        return doc, start, end
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    text = np.cumsum(np.r_[0, np.diff(doc) != 0]) << 33
+    reach = np.maximum.accumulate(text + end)
+    first = np.flatnonzero(np.r_[True, (text + start)[1:] > reach[:-1]])
+    return doc[first], start[first], (reach - text)[np.r_[first[1:], len(doc)] - 1]
+
+
 def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
     """Places of the anchors that occur more than once, by document."""
     def send(ids, texts):
@@ -281,8 +291,9 @@ def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
         text = np.searchsorted(starts, at, side="right") - 1
         doc, place = ids[text], at - starts[text]
         _, one, which, n = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
-        for d, p in _by_doc(doc[n[which] > 1], place[n[which] > 1]):
-            yield -1 - d, p.astype("<i4").tobytes()
+        again = n[which] > 1
+        if again.any():
+            yield _settled(doc[again], place[again])
         one = np.sort(one)                                       # one of each goes out, to tell other batches
         group = (h[one] >> np.uint64(32)) % np.uint64(groups)
         for g in np.unique(group):
@@ -297,7 +308,7 @@ def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
         order = np.argsort(h, kind="stable")
         same = np.diff(h[order]) == 0
         again = order[np.r_[False, same] | np.r_[same, False]]
-        yield from _by_doc(doc[again], place[again].astype(np.int32))
+        yield doc[again], place[again].astype(np.int32)
     return _grouped(send, settle, docs, groups, PLACES)
 
 
@@ -314,22 +325,24 @@ def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
         before = np.minimum(place, BEFORE)
         # Equal surroundings in a later document of this batch are covered as a whole.
         later, _ = in_earlier(np.column_stack([around, before, after]).astype(np.uint8), doc)
-        for d, s, e in _by_doc(doc[later], (place - before)[later], (place + after)[later]):
-            yield -1 - d, s.astype("<i4").tobytes(), e.astype("<i4").tobytes()
+        if later.any():
+            yield _settled(*_joined(doc[later], (place - before)[later], (place + after)[later]))
         left = np.flatnonzero(~later)
         group = (row_hashes(around[left, BEFORE:BEFORE + ANCHOR]) >> np.uint64(32)) % np.uint64(groups)
         for g in np.unique(group):
             k = left[group == g]
-            yield (int(g), compress(np.ascontiguousarray(around[k]).tobytes()), doc[k].astype("<i8").tobytes(),
+            yield (int(g), compress(np.ascontiguousarray(around[k]).tobytes()),
+                   compress(np.ascontiguousarray(doc[k].astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()),
                    _planes(place[k]), _planes(after[k]))
 
     def settle(rows):
         around = np.concatenate([np.frombuffer(decompress(r[0]), np.uint8).reshape(-1, AROUND) for r in rows])
-        doc = np.concatenate([np.frombuffer(r[1], "<i8") for r in rows])
+        doc = np.concatenate([np.ascontiguousarray(np.frombuffer(decompress(r[1]), np.uint8).reshape(8, -1).T)
+                              .view("<i8").ravel() for r in rows])
         place, after = (np.concatenate([_unplaned(r[i]) for r in rows]).astype(np.int64) for i in (2, 3))
         before = np.minimum(place, BEFORE)
         later, kind = in_earlier(np.column_stack([around, before, after]).astype(np.uint8), doc)
-        yield from _by_doc(doc[later], (place - before)[later].astype(np.int32), (place + after)[later].astype(np.int32))
+        yield _joined(doc[later], (place - before)[later], (place + after)[later])
         # What is left matters only where one anchor has different surroundings.
         group = np.unique(row_hashes(around[:, BEFORE:BEFORE + ANCHOR]), return_inverse=True)[1]
         left = np.flatnonzero(~later)
@@ -339,8 +352,7 @@ def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
         k = left[(least < most)[group[left]]]
         low, high = covered(group[k], around[k], before[k], after[k], doc[k])
         hit = low <= high
-        yield from _by_doc(doc[k][hit], (place[k] + low)[hit].astype(np.int32),
-                           (place[k] + high + LENGTH)[hit].astype(np.int32))
+        yield _joined(doc[k][hit], (place[k] + low)[hit], (place[k] + high + LENGTH)[hit])
     return _grouped(send, settle, docs, groups, SPANS)
 
 
@@ -356,10 +368,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
     places = _repeated_anchors(texts, groups).groupBy("doc").agg(
-        F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
-    spans = _repeated_spans(texts.select("doc", _packed("data").alias("data")).join(places, "doc"), groups)
-    return spans.groupBy("doc").agg(F.flatten(F.collect_list("start")).alias("start"),
-                                    F.flatten(F.collect_list("end")).alias("end")).withColumnRenamed("doc", id_col)
+        F.collect_set("at").alias("at"))
+    spans = _repeated_spans(texts.select("doc", _packed("data").alias("data")).join(places, "doc"), groups * SPAN_GROUPS)
+    return spans.groupBy("doc").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")).withColumnRenamed("doc", id_col)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
