@@ -93,7 +93,8 @@ def statement_text(parsed: Column) -> Column:
 # Statement shapes: statements that differ only in literals, case or spacing
 # share a shape.  Quoted literals (with an optional N prefix) and digit runs
 # that stand alone become ``?``; white-space runs collapse to one space.
-_QUOTED_LITERAL = r"(?:\bn)?'(?:[^']|'')*'"
+# Possessive repeats: a long literal is matched without a stack frame per character.
+_QUOTED_LITERAL = r"(?:\bn)?'[^']*+(?:''[^']*+)*+'"
 _STANDALONE_DIGITS = r"(?<![\p{L}\p{N}_])[0-9]+(?![\p{L}\p{N}_])"
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ STATUS_SCHEMA = T.StructType([
 
 
 def _safe_name(link_name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in link_name.lower())
+    """Folder name of a link: readable, with a digest that keeps different names apart."""
+    key = link_name.lower()
+    readable = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key)
+    return f"{readable}-{sha256(key.encode()).hexdigest()[:12]}"
 
 
 def collect_fleet(spark: SparkSession, links: DataFrame, table_or_query: str,
@@ -42,14 +46,16 @@ def collect_fleet(spark: SparkSession, links: DataFrame, table_or_query: str,
     Rows gain ``server_id, link_name, collected_at``.  A link whose staged
     output is already complete (a restart) is not read again.  ``schema``
     casts every target's columns to one declared shape, since remote
-    versions may differ.
+    versions may differ; without it a column that some links lack is NULL
+    there.  The status names the kind of error only: messages of a database
+    can hold the login.
     """
     targets = [r.asDict() for r in links.collect()]
 
     def one(link):
         out = f"{staging_dir.rstrip('/')}/{_safe_name(link['link_name'])}"
         try:
-            if not sinks.path_exists(spark, out):
+            if not sinks.path_exists(spark, f"{out}/_SUCCESS"):
                 df = scan_remote(spark, link, table_or_query, credentials, url_for, partitioning,
                                  extra=extra_options)
                 if schema is not None:
@@ -61,15 +67,14 @@ def collect_fleet(spark: SparkSession, links: DataFrame, table_or_query: str,
             n = sinks.count_rows(spark.read.parquet(out))
             return (link["server_id"], link["link_name"], True, n, None, out)
         except Exception as exc:
-            return (link["server_id"], link["link_name"], False, None, type(exc).__name__ + ": " +
-                    str(exc).splitlines()[0][:200], None)
+            return (link["server_id"], link["link_name"], False, None, type(exc).__name__, None)
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         results = list(pool.map(one, targets))
     status = spark.createDataFrame([r[:5] for r in results], STATUS_SCHEMA)
     paths = [r[5] for r in results if r[2]]
     if paths:
-        rows = spark.read.parquet(*paths)
+        rows = spark.read.option("mergeSchema", "true").parquet(*paths)
     else:
         fields = list(schema.fields) if schema is not None else []
         rows = spark.createDataFrame([], T.StructType(fields + [

@@ -32,23 +32,26 @@ def first_deliveries(xevents: DataFrame) -> DataFrame:
 
 
 def parse_events(xevents: DataFrame, fields: dict[str, str] = EVENT_FIELDS,
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Typed columns from raw payloads, one row per event, malformed rows flagged.
 
     Adds ``event_name``, one column per entry of ``fields`` (name -> type),
     ``statement_text`` and ``is_malformed``.  The first occurrence of a
     repeated field wins; a value that is not a valid number is NULL.
-    Redeliveries are collapsed first (measured faster than parsing every
-    delivery and collapsing typed rows), then each event is parsed once.
+    Payloads are parsed where they are read; only typed columns (those named
+    in ``columns``, if given) are shuffled to collapse redeliveries.
     """
-    x = first_deliveries(xevents) if dedupe else xevents
+    x = xevents
     p = (with_parsed(x, parse_payload(F.col("payload")))
          .withColumn("is_malformed", is_malformed(F.col("_p"), F.col("payload"))))
     ok = ~F.col("is_malformed")
     typed = [F.when(ok, typed_field(F.col("_p"), name, dtype)).alias(name) for name, dtype in fields.items()]
     keep = [c for c in x.columns if c != "payload"]
-    return p.select(*keep, F.when(ok, F.col("_p._name")).alias("event_name"), *typed,
-                    F.when(ok, statement_text(F.col("_p"))).alias("statement_text"), "is_malformed")
+    out = p.select(*keep, F.when(ok, F.col("_p._name")).alias("event_name"), *typed,
+                   F.when(ok, statement_text(F.col("_p"))).alias("statement_text"), "is_malformed")
+    if columns:
+        out = out.select("event_id", "received_at", *[c for c in columns if c not in ("event_id", "received_at")])
+    return first_deliveries(out) if dedupe else out
 
 
 def event_summary(parsed: DataFrame, bucket: str = "1 hour") -> DataFrame:
@@ -181,4 +184,4 @@ def statement_regressions(stmts: DataFrame, recent_start, recent_end, baseline_s
     return (g.filter((F.col("recent_count") >= min_events) & (F.col("baseline_count") >= min_events)
                      & (F.col("recent_avg_us") >= F.lit(ratio) * F.col("baseline_avg_us")))
             .select("server_id", "shape", "recent_count", "baseline_count", "recent_avg_us",
-                    "baseline_avg_us", (F.col("recent_avg_us") / F.col("baseline_avg_us")).alias("ratio")))
+                    "baseline_avg_us", F.try_divide("recent_avg_us", "baseline_avg_us").alias("ratio")))

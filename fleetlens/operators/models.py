@@ -83,10 +83,9 @@ def server_workload_clusters(features: DataFrame, k: int = 4, seed: int = 7) ->
     """Group servers with similar workload profiles (k-means on log-scaled features)."""
     logged = _materialise(features.select("server_id", *[_log1p(c).alias("_l_" + c) for c in WORKLOAD_FEATURES],
                                           *WORKLOAD_FEATURES))
-    n = logged.count()
     stages = [VectorAssembler(inputCols=["_l_" + c for c in WORKLOAD_FEATURES], outputCol="_raw"),
               StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-              KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster")]
+              KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]
     out = Pipeline(stages=stages).fit(logged).transform(logged)
     return out.select("server_id", F.col("cluster").cast("int").alias("cluster"), *WORKLOAD_FEATURES)
 
@@ -97,7 +96,8 @@ def cpu_forecast(counters: DataFrame, history_days: int = 7) -> DataFrame:
     Hourly means of ``cpu_percent`` form the history; the forecast for each
     of the 24 hours after a server's last full hour is the mean of that hour
     of day over the previous ``history_days`` days, plus the server's
-    least-squares daily trend over that span.
+    least-squares daily trend over that span.  An hour of day without history
+    has no forecast (NULL).
     """
     cpu = (counters.dropDuplicates().filter((F.col("counter_name") == "cpu_percent") & F.col("counter_value").isNotNull())
            .groupBy("server_id", F.window("ts", "1 hour").start.alias("hour_start"))
@@ -122,7 +122,7 @@ def cpu_forecast(counters: DataFrame, history_days: int = 7) -> DataFrame:
     days_ahead = F.col("_h") / F.lit(24.0) + F.lit(0.0) - F.col("_hod_day")
     value = F.col("_mean_cpu") + F.coalesce(F.col("_slope_per_day"), F.lit(0.0)) * days_ahead
     return fc.select("server_id", "forecast_hour",
-                     F.least(F.greatest(value, F.lit(0.0)), F.lit(100.0)).alias("forecast_cpu"),
+                     F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(0.0)), F.lit(100.0))).alias("forecast_cpu"),
                      F.coalesce("history_points", F.lit(0)).cast("long").alias("history_points"))
 
 
@@ -131,10 +131,9 @@ def replication_lag_forecast(commands: DataFrame, as_of, horizon_hours: float =
     """Jobs expected to be late ``horizon_hours`` after ``as_of``.
 
     Uses each job's pending backlog at ``as_of`` and its delivery and commit
-    rates over the last ``recent_hours``.  When the backlog (plus what keeps
-    arriving) cannot be delivered within the horizon, the oldest pending
-    command is still waiting and its lag grows by the horizon; otherwise the
-    job is expected to have caught up.
+    rates over the last ``recent_hours``.  The lag to expect is the time the
+    backlog left at the horizon takes at the job's delivery rate; a job that
+    has stopped delivering falls behind by the whole horizon.
     """
     a = ts_lit(as_of)
     start = F.timestamp_add("SECOND", F.lit(int(-recent_hours * 3600)), a)
@@ -149,8 +148,10 @@ def replication_lag_forecast(commands: DataFrame, as_of, horizon_hours: float =
     net = F.col("delivery_rate_per_h") - F.col("commit_rate_per_h")
     hours_to_drain = (F.when(F.col("pending_count") == 0, F.lit(0.0))
                       .when(net > 0, F.col("pending_count") / net))
-    drains = hours_to_drain.isNotNull() & (hours_to_drain <= F.lit(horizon_hours))
-    predicted = F.when(drains, F.lit(0.0)).otherwise(lag_now + F.lit(horizon_hours * 3600.0))
+    left = F.greatest(F.col("pending_count") - net * F.lit(horizon_hours), F.lit(0.0))
+    predicted = (F.when(F.col("delivery_rate_per_h") > 0, left / F.col("delivery_rate_per_h") * F.lit(3600.0))
+                 .when(F.col("pending_count") == 0, F.lit(0.0))
+                 .otherwise(lag_now + F.lit(horizon_hours * 3600.0)))
     return g.select("server_id", "job_name", "pending_count", "commit_rate_per_h", "delivery_rate_per_h",
                     lag_now.alias("lag_s"), hours_to_drain.alias("hours_to_drain"),
                     predicted.alias("predicted_lag_s"), (predicted > F.lit(max_lag_s)).alias("will_be_late"))

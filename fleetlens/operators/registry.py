@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import rtrim_key
+from fleetlens.session import shared_dir
 
 ISSUES = ("orphan_environment", "orphan_purpose", "blank_name", "duplicate_name",
           "placeholder_user")
@@ -26,12 +27,15 @@ def number_rows(rows: DataFrame, order_by: list, position_col: str = "_pos") ->
 
     The rows are range-partitioned on the order, numbered within each
     partition, and each partition's numbers are shifted by the row counts of
-    the partitions before it (one small row per partition).  ``order_by``
-    must be a total order for the numbers to be reproducible.
+    the partitions before it (one small row per partition).  The locally
+    numbered rows are checkpointed, so that rows and partition sizes come from
+    one and the same partitioning.  ``order_by`` must be a total order for the
+    numbers to be reproducible.
     """
+    shared_dir(rows.sparkSession)
     ranged = rows.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)).cast("long"))
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)).cast("long")).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -89,11 +93,11 @@ def describe_servers(servers: DataFrame, environments: DataFrame, purposes: Data
 
 
 def select_targets(servers: DataFrame, server_ids: list[int] | DataFrame | None = None) -> DataFrame:
-    """Servers a collection run visits: the active ones, or exactly the given ids."""
-    if server_ids is None:
-        return servers.filter(F.col("is_active") == F.lit(True))
+    """Servers a collection run visits: exactly the given ids, or the active ones if none are given."""
     if isinstance(server_ids, DataFrame):
         return servers.join(server_ids.select("server_id").distinct(), "server_id", "left_semi")
+    if not server_ids:
+        return servers.filter(F.col("is_active") == F.lit(True))
     return servers.filter(F.col("server_id").isin(list(server_ids)))
 
 

@@ -94,27 +94,27 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, path: str, schema
                      part_col: str, key: str, prefer: str | None = None, store: str | None = None) -> None:
     """Merge ``incoming`` rows into the partitions of ``path`` they touch.
 
-    Only the touched partitions are read (partition pruning through a
-    semi join on the partition values), combined with the new rows and
-    reduced to one row per ``key``.  With ``prefer`` the incoming row wins on
-    a key clash (an upsert); otherwise rows with one key are copies.  The
+    Only the touched partitions are read (their values, one per day of the
+    batch, are literals in the scan's partition filter), combined with the new
+    rows and reduced to one row per ``key``.  With ``prefer`` the row with the
+    latest value of that column wins, and one with a value over one without,
+    whatever the order of batches; otherwise rows with one key are copies.  The
     merged partitions are staged first and then replace the old ones, so the
     table being read is never overwritten in the same job.
     """
-    touched = incoming.select(part_col).distinct()
-    new = incoming.withColumn("_src", F.lit(1))
+    touched = [r[0] for r in incoming.select(part_col).distinct().collect()]
+    new = incoming
     if sinks.path_exists(spark, path):
         old = (spark.read.schema(schema).parquet(path)
-               .join(touched, part_col, "left_semi")
-               .withColumn("_src", F.lit(0)))
+               .filter(F.col(part_col).isin(touched)))
         combined = new.unionByName(old.select(*new.columns))
     else:
         combined = new
     if prefer:
-        best = F.max_by(F.struct(*[c for c in new.columns if c != key]), "_src")
-        merged = combined.groupBy(key).agg(best.alias("_r")).select(key, "_r.*").drop("_src")
+        rest = [c for c in new.columns if c not in (key, prefer)]
+        merged = combined.groupBy(key).agg(F.max(F.struct(prefer, *rest)).alias("_r")).select(key, "_r.*")
     else:
-        merged = combined.drop("_src").dropDuplicates([key])
+        merged = combined.dropDuplicates([key])
     staged = _stage(spark, merged.select(*schema.names), store or path + "_work", "merge")
     sinks.replace_partitions(staged, path, [part_col])
 
@@ -152,7 +152,7 @@ def ingest_repl_commands(spark: SparkSession, data_dir: str, store: str | None =
     rows = (rows.withColumn("commit_date", F.to_date("committed_at"))
             .withColumn("clock_skew", F.coalesce(F.col("delivered_at") < F.col("committed_at"), F.lit(False))))
     merge_partitions(spark, rows, f"{store}/repl_commands", COMMAND_TABLE, "commit_date", "command_id",
-                     prefer="_src", store=store)
+                     prefer="delivered_at", store=store)
     return _read_partitioned(spark, f"{store}/repl_commands", COMMAND_TABLE).select(*COMMAND_TABLE.names)
 
 

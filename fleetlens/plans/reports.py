@@ -182,7 +182,9 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.event_summary(parse_events(spark, data_dir))
+    parsed = ev.parse_events(_t(spark, data_dir, "xevents"), {"duration_us": "bigint"},
+                             columns=["ts", "server_id", "event_name", "duration_us", "is_malformed"])
+    return ev.event_summary(parsed)
 
 
 def top_event_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
