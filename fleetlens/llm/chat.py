@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,22 +68,26 @@ class ChatTemplate:
         which = np.flatnonzero(trained)
         np.add.at(steps, bounds[which], 1)
         np.add.at(steps, bounds[which + 1], -1)
-        ids = np.fromiter((i for s in segments for i in s), np.int32, bounds[-1])
+        ids = np.fromiter(chain.from_iterable(segments), np.int32, bounds[-1])
         return ids, np.cumsum(steps[:-1]) > 0, np.diff(bounds[::5])
 
     def text_of(self, ids) -> str:
         """Escaped text of ids without a reserved one among them."""
         return self.encoding.decode_bytes(list(ids)).decode("utf-8", "replace")
 
+    def segments(self, ids: list[int]) -> tuple[str, str]:
+        """Role and text of one turn, still escaped."""
+        says = ids.index(self.says)
+        return self.text_of(ids[1:says]), self.text_of(ids[says + 1:-1])
+
     def read_turn(self, ids: list[int]) -> tuple[str, str]:
         """Role and text of one turn."""
-        says = ids.index(self.says)
-        return unescape(self.text_of(ids[1:says])), unescape(self.text_of(ids[says + 1:-1]))
+        role, text = self.segments(ids)
+        return unescape(role), unescape(text)
 
     def written(self, ids: list[int]) -> str:
         """One turn as text, with its control strings."""
-        says = ids.index(self.says)
-        return TURN + self.text_of(ids[1:says]) + SAYS + self.text_of(ids[says + 1:-1]) + END
+        return TURN + SAYS.join(self.segments(ids)) + END
 
 
 def share_template(spark: SparkSession, ranks_file: str):
@@ -124,18 +129,21 @@ def conversation_digests(turns: DataFrame, template) -> DataFrame:
         def result():
             return (now["id"], now["turns"], now["all"].hexdigest(), now["chars"], now["loss"].hexdigest(), now["size"])
         for batch in batches:
-            for conv, ids, loss in zip(*(c.to_pylist() for c in batch.columns)):
+            convs, ids, loss = batch.columns
+            ends = offsets(ids.value_lengths().to_numpy())
+            flat, mask = ids.flatten().to_numpy(), loss.flatten().to_numpy(zero_copy_only=False)
+            for conv, a, b in zip(convs.to_pylist(), ends[:-1], ends[1:]):
                 if now is None or conv != now["id"]:
                     if now:
                         done.append(result())
                     now = {"id": conv, "turns": 0, "all": sha256(), "chars": 0, "loss": sha256(), "size": 0}
-                said = "%s\n%s\n" % t.read_turn(ids)
-                learnt = unescape(t.text_of(i for i, m in zip(ids, loss) if m))
-                now["all"].update(said.encode())
+                role, text = t.segments(flat[a:b].tolist())
+                learnt = unescape(t.text_of(flat[a:b][mask[a:b]].tolist()))
+                now["all"].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
                 now["loss"].update(learnt.encode())
                 now["turns"] += 1
                 now["chars"] += len(learnt)
-                now["size"] += len(t.written(ids))
+                now["size"] += len(TURN + role + SAYS + text + END)
             if done:
                 yield _rows(done)
                 done = []
