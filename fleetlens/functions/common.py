@@ -139,45 +139,48 @@ def previous_rows_stats(df: DataFrame, keys: list[str], order_cols: list[str], c
     Skew-safe: rows are numbered per key, cut into blocks of ``rows``
     consecutive rows, and every block is copied into the next one, so each
     window partition holds at most ``2 * rows`` rows and still sees all of a
-    row's predecessors.  Linear in the rows: a sliding frame would be
-    aggregated again for every row, so the frame sums are taken as the
-    difference of two running sums instead.  Values are shifted by the
-    partition's first value before summing (the variance does not change)
-    to keep the sums small, and a window whose values are all equal, found
-    from a running count of value changes, gets a deviation of exactly 0.
+    row's predecessors.  Linear in the rows: the previous ``rows`` rows are the
+    end of the block before and the start of the row's own block, and both
+    parts come from running aggregates, one from either side.  Nothing is
+    subtracted, so a huge value leaves no trace once it is out of reach.
     ``value`` must not be NULL.  Adds ``_prev_n``, ``_prev_mean`` and
     ``_prev_std``.
     """
     numbered = number_within_keys(df, keys, order_cols, chunk, "_rn")
-    block = F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long")
-    copies = (numbered.withColumn("_own_block", block)
-              .withColumn("_block", F.explode(F.array(block, block + 1))))
-    w = Window.partitionBy(*keys, "_block").orderBy("_rn")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long")
+    copies = (numbered.withColumn("_own", own)
+              .withColumn("_block", F.explode(F.array("_own", F.col("_own") + 1))).repartition(*keys, "_block"))
     v = F.col(value).cast("double")
-    shifted = (copies.withColumn("_ref", F.first(v).over(running))
-               .withColumn("_x", v - F.col("_ref"))
-               .withColumn("_chg", F.coalesce((F.lag(value).over(w) != F.col(value)).cast("long"), F.lit(0))))
-    sums = (shifted.withColumn("_pos", F.row_number().over(w))
-            .withColumn("_c1", F.sum("_x").over(running))
-            .withColumn("_c2", F.sum(F.col("_x") * F.col("_x")).over(running))
-            .withColumn("_cc", F.sum("_chg").over(running)))
-
-    def frame(c, back):
-        return F.lag(c, 1, 0).over(w) - F.lag(c, back, 0).over(w)
-    framed = (sums.withColumn("_s1", frame("_c1", rows + 1))
-              .withColumn("_s2", frame("_c2", rows + 1))
-              .withColumn("_changes", frame("_cc", rows))
-              .filter(F.col("_block") == F.col("_own_block"))
-              .withColumn("_prev_n", F.least(F.col("_pos") - 1, F.lit(rows)).cast("long")))
-    has = F.col("_prev_n") > 0
-    mean_x = F.col("_s1") / F.col("_prev_n")
-    var = F.greatest(F.col("_s2") / F.col("_prev_n") - mean_x * mean_x, F.lit(0.0))
-    return (framed.withColumn("_prev_mean", F.when(has, F.col("_ref") + mean_x))
-            .withColumn("_prev_std", F.when(has, F.when(F.col("_changes") == 0, F.lit(0.0))
-                                            .otherwise(F.sqrt(var))))
-            .drop("_block", "_own_block", "_rn", "_ref", "_x", "_chg", "_pos", "_c1", "_c2", "_cc", "_s1",
-                  "_s2", "_changes"))
+    half = Window.partitionBy(*keys, "_block", "_own")
+
+    def stats(order, last, ref):
+        w = half.orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        x = v - F.col(ref)
+        return F.struct(F.count(x).over(w).alias("n"), F.avg(x).over(w).alias("mean"), F.var_pop(x).over(w).alias("var"),
+                        F.min(v).over(w).alias("low"), F.max(v).over(w).alias("high"), F.col(ref).alias("ref"))
+    whole = Window.partitionBy(*keys, "_block").orderBy("_rn")
+    # Each part is measured from a value that all its frames hold, so large values keep their digits.
+    framed = (copies.withColumn("_last", F.first(v).over(half.orderBy(F.desc("_rn"))))
+              .withColumn("_end", stats(F.desc("_rn"), Window.currentRow, "_last"))
+              .withColumn("_first", F.first(v).over(half.orderBy("_rn")))
+              .withColumn("_start", stats(F.asc("_rn"), -1, "_first"))
+              .withColumn("_end", F.lag("_end", rows).over(whole))
+              .filter(F.col("_block") == F.col("_own")))
+
+    def part(name, field):
+        return F.coalesce(F.col(name)[field], F.lit(0))
+    n1, n2 = part("_end", "n"), part("_start", "n")
+    n = F.nullif(n1 + n2, F.lit(0))
+    low, high = F.least("_end.low", "_start.low"), F.greatest("_end.high", "_start.high")
+    ref = F.coalesce("_end.ref", "_start.ref")
+    mean1, mean2 = part("_end", "mean"), F.col("_start.ref") - ref + part("_start", "mean")
+    mean = ref + (n1 * mean1 + n2 * mean2) / n
+    var = ((n1 * part("_end", "var") + n2 * part("_start", "var")) / n
+           + (mean1 - mean2) * (mean1 - mean2) * (n1 / n) * (n2 / n))
+    return (framed.withColumn("_prev_n", n1 + n2)
+            .withColumn("_prev_mean", F.when(low == high, low).otherwise(mean))
+            .withColumn("_prev_std", F.when(low == high, F.lit(0.0)).otherwise(F.sqrt(var)))
+            .drop("_block", "_own", "_rn", "_last", "_end", "_first", "_start"))
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],

@@ -47,8 +47,12 @@ EVENT_FIELDS = {
     "wait_resource": "string",
 }
 
-# A payload must have an ``event`` element as its root.
-_EVENT_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<event[\s/>]"
+# A payload must have one ``event`` element as its root and nothing after it
+# but white space, comments and processing instructions.
+_ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[(CDATA)\[.*?\]\]>"
+_EVENT_ROOT = r"^\s*<event[\s/>]"
+_AFTER_ROOT = (r"</event\s*>\s*\S"
+               r"""|^\s*<event(\s+[^\s=<>]+\s*=\s*("[^"]*"|'[^']*'))*\s*/>\s*\S""")
 
 
 def parse_payload(payload) -> Column:
@@ -70,8 +74,10 @@ def with_parsed(df: DataFrame, parse: Column, name: str = "_p") -> DataFrame:
 
 
 def is_malformed(parsed: Column, payload: Column) -> Column:
+    """Whether a payload is anything but one well-formed ``event`` element."""
+    elements = F.regexp_replace(payload, _ASIDES, "$1")
     return (parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-            | ~F.regexp_like(payload, F.lit(_EVENT_ROOT)))
+            | ~elements.rlike(_EVENT_ROOT) | elements.rlike(_AFTER_ROOT))
 
 
 def first_value(items: Column, name: str) -> Column:

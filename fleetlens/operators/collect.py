@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import sinks
-from fleetlens.sources.remote import Partitioning, scan_remote
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("server_id", T.LongType()), T.StructField("link_name", T.StringType()),
@@ -35,14 +34,13 @@ def _safe_name(link_name: str) -> str:
     return f"{readable}-{sha256(key.encode()).hexdigest()[:12]}"
 
 
-def collect_fleet(spark: SparkSession, links: DataFrame, table_or_query: str,
-                  credentials: Callable[[str], tuple[str, str]], url_for: Callable[[Mapping], str],
+def collect_fleet(spark: SparkSession, links: DataFrame, read: Callable[[Mapping], DataFrame],
                   staging_dir: str, collected_at: dt.datetime, schema: T.StructType | None = None,
-                  partitioning: Partitioning | None = None, max_parallel: int = 8,
-                  extra_options: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                  max_parallel: int = 8) -> tuple[DataFrame, DataFrame]:
     """Run one read on every link; returns ``(rows, status)``.
 
-    ``links`` holds ``link_name, server_id`` and whatever ``url_for`` needs.
+    ``links`` holds ``link_name, server_id`` and whatever ``read`` needs of a
+    link; ``sources.remote.remote_reader`` makes a ``read`` for databases.
     Rows gain ``server_id, link_name, collected_at``.  A link whose staged
     output is already complete (a restart) is not read again.  ``schema``
     casts every target's columns to one declared shape, since remote
@@ -56,8 +54,7 @@ def collect_fleet(spark: SparkSession, links: DataFrame, table_or_query: str,
         out = f"{staging_dir.rstrip('/')}/{_safe_name(link['link_name'])}"
         try:
             if not sinks.path_exists(spark, f"{out}/_SUCCESS"):
-                df = scan_remote(spark, link, table_or_query, credentials, url_for, partitioning,
-                                 extra=extra_options)
+                df = read(link)
                 if schema is not None:
                     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
                 (df.withColumn("server_id", F.lit(link["server_id"]).cast("long"))

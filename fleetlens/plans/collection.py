@@ -30,27 +30,35 @@ INVENTORY_QUERY = ("SELECT snapshot_at, database_name, size_mb, state, recovery_
 INVENTORY_COLUMNS = schemas.DATABASE_SNAPSHOTS
 
 
-def link_and_load_servers(spark: SparkSession, data_dir: str, store: str,
-                          url_for: Callable[[Mapping], str], credentials: Callable[[str], tuple[str, str]],
-                          collected_at: dt.datetime, query: str = INVENTORY_QUERY,
-                          max_parallel: int = 8, extra_options: Mapping[str, str] | None = None) -> DataFrame:
-    """Run the whole job; returns one status row per server link collected."""
+def server_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned links that lead to a whole server, not to one of its databases."""
+    return planned_links(spark, data_dir).filter(F.col("catalog").isNull() | (F.col("catalog") == "master"))
+
+
+def planned_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that the active servers need."""
     servers = read_table(spark, data_dir, "servers")
     targets = rg.select_targets(servers).select("server_id")
     endpoints = lk.parse_endpoints(servers).join(targets, "server_id", "left_semi")
-    latest = inv.inventory_databases(read_table(spark, data_dir, "database_snapshots"))
-    planned = lk.plan_links(endpoints, latest)
-    lk.reconcile_links(planned, read_table(spark, data_dir, "links")).write.mode("overwrite").parquet(
+    return lk.plan_links(endpoints, inv.inventory_databases(read_table(spark, data_dir, "database_snapshots")))
+
+
+def link_and_load_servers(spark: SparkSession, data_dir: str, store: str, read: Callable[[Mapping], DataFrame],
+                          collected_at: dt.datetime, max_parallel: int = 8) -> DataFrame:
+    """Run the whole job; returns one status row per server link collected.
+
+    ``read`` returns the inventory of the server behind a link, for a database
+    ``remote_reader`` with ``INVENTORY_QUERY``.
+    """
+    lk.reconcile_links(planned_links(spark, data_dir), read_table(spark, data_dir, "links")).write.mode("overwrite").parquet(
         f"{store}/link_actions")
     lk.audit_link_options(read_table(spark, data_dir, "links"), read_table(spark, data_dir, "link_options")).write.mode(
         "overwrite").parquet(f"{store}/option_audit")
-    server_links = planned.filter(F.col("catalog").isNull() | (F.col("catalog") == "master"))
     stamp = collected_at.strftime("%Y%m%dT%H%M%S")
     declared = schemas.DATABASE_SNAPSHOTS
     fields = [f for f in declared.fields if f.name != "server_id"]
-    rows, status = collect_fleet(spark, server_links, query, credentials, url_for,
-                                 f"{store}/staging/{stamp}", collected_at, schema=T.StructType(fields),
-                                 max_parallel=max_parallel, extra_options=extra_options)
+    rows, status = collect_fleet(spark, server_links(spark, data_dir), read, f"{store}/staging/{stamp}", collected_at,
+                                 schema=T.StructType(fields), max_parallel=max_parallel)
     batch = rows.select(*declared.names)
     jobs.append_history(spark, f"{store}/inventory_history", batch,
                         key=["server_id", "database_name", "snapshot_at"], time_col="snapshot_at",

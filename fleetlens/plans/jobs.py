@@ -202,6 +202,15 @@ def refresh_servers(spark: SparkSession, table_dir: str, fresh: DataFrame, loade
     return spark.read.parquet(path)
 
 
+def database_attribute_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stored attribute history of every database: all earlier runs, then the latest one merged into it."""
+    table = f"{_store(spark, store, 'database_attribute_history')}/history"
+    snapshots = read_table(spark, data_dir, "database_snapshots")
+    is_latest = F.col("snapshot_at").eqNullSafe(F.lit(snapshots.agg(F.max("snapshot_at")).first()[0]))
+    merge_attribute_history(spark, table, snapshots.filter(~is_latest))
+    return merge_attribute_history(spark, table, snapshots.filter(is_latest))
+
+
 def merge_attribute_history(spark: SparkSession, table_dir: str, run: DataFrame) -> DataFrame:
     """Merge one inventory run into a stored attribute history.
 

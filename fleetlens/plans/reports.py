@@ -153,10 +153,6 @@ def database_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.database_state_alerts(_t(spark, data_dir, "database_snapshots"))
 
 
-def database_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.database_attribute_history(_t(spark, data_dir, "database_snapshots"))
-
-
 def database_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.database_growth(_t(spark, data_dir, "database_snapshots"))
 

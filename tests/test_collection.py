@@ -5,9 +5,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.plans import collection
-from fleetlens.sources.remote import RemoteReadError, scan_remote
+from fleetlens.sources.remote import RemoteReadError, remote_reader, scan_remote
 
 # Made-up login; no database is ever reached with it.
 SECRET = "made-up-password-for-test"
@@ -31,8 +32,9 @@ def test_scan_remote_failure_names_link_but_not_password(spark):
 def test_link_and_load_reports_each_failed_link_and_stores_nothing(spark, data_root, scratch):
     path = os.path.join(data_root, "sf0.001")
     store = os.path.join(scratch, "store")
-    status = collection.link_and_load_servers(spark, path, store, _no_driver, _credentials,
-                                              dt.datetime(2027, 1, 1), max_parallel=4)
+    status = collection.link_and_load_servers(
+        spark, path, store, remote_reader(spark, collection.INVENTORY_QUERY, _credentials, _no_driver),
+        dt.datetime(2027, 1, 1), max_parallel=4)
     rows = status.collect()
     assert rows and all(r.ok is False for r in rows)
     assert all(SECRET not in (r.error or "") for r in rows)
@@ -41,3 +43,28 @@ def test_link_and_load_reports_each_failed_link_and_stores_nothing(spark, data_r
     assert spark.read.parquet(f"{store}/link_actions").count() > 0
     assert spark.read.parquet(f"{store}/option_audit").count() > 0
     assert collection.current_inventory(spark, store).count() == 0
+
+
+def test_one_unreachable_server_leaves_the_others_rows(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001")
+    snapshots = spark.read.parquet(f"{path}/database_snapshots.parquet").dropDuplicates()
+    links = collection.server_links(spark, path).select("server_id", "link_name").collect()
+    down = links[0].link_name
+
+    def read(link):
+        if link["link_name"] == down:
+            raise ConnectionError("made up: login monitor refused")
+        return snapshots.filter(F.col("server_id") == link["server_id"])
+    store = os.path.join(scratch, "store")
+    when = dt.datetime(2027, 1, 1)
+    status = {r.link_name: r for r in collection.link_and_load_servers(spark, path, store, read, when).collect()}
+    assert len(status) == len(links)
+    assert [n for n, r in status.items() if not r.ok] == [down] and status[down].error == "ConnectionError"
+    reached = [r.server_id for r in links if r.link_name != down]
+    want = snapshots.filter(F.col("server_id").isin(reached))
+    history = spark.read.parquet(f"{store}/inventory_history")
+    assert history.select(want.columns).exceptAll(want).isEmpty()
+    assert history.count() == want.dropDuplicates(["server_id", "database_name", "snapshot_at"]).count() > 0
+    # A second run with the same stamp stores nothing twice.
+    collection.link_and_load_servers(spark, path, store, read, when)
+    assert spark.read.parquet(f"{store}/inventory_history").count() == history.count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions.events import is_malformed, parse_payload, with_parsed
 from fleetlens.functions.common import exact_percentiles, previous_rows_stats, previous_values
 from fleetlens.operators import backups as bk
 from fleetlens.operators import events as ev
@@ -276,3 +277,27 @@ def test_update_plan_drop_and_alter(spark):
     drift = rp.schema_drift(cols)
     plan = {r.table_name.lower(): (r.action, r.columns) for r in rp.replication_update_plan(cols, drift).collect()}
     assert plan == {"t2": ("alter_table", "b"), "t3": ("drop_table", ""), "t4": ("add_table", "")}
+
+
+def test_a_huge_value_leaves_no_trace_in_later_baselines(spark):
+    size = 20
+    values = [5_000_000_000] + [10 + i % 3 for i in range(60)]
+    rows = [(1, T0 + dt.timedelta(minutes=i), i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key int, t timestamp_ntz, sid long, v long")
+    got = {r.sid: r for r in previous_rows_stats(df, ["key"], ["t", "sid"], F.to_date("t"), "v", size).collect()}
+    for i in range(size + 1, len(values)):
+        prev = values[i - size:i]
+        mean = sum(prev) / size
+        std = (sum((x - mean) ** 2 for x in prev) / size) ** 0.5
+        assert abs(got[i]._prev_mean - mean) < 1e-9 and abs(got[i]._prev_std - std) < 1e-9
+
+
+def test_only_one_event_element_is_well_formed(spark):
+    # Made-up payloads, some of them broken on purpose.
+    good = ["<event name='a'/>", "<?xml version='1.0'?><!-- c --><event name='a'></event> <!-- </event> x -->",
+            "<event name='a'><action name='statement_text'><value><![CDATA[</event> x]]></value></action></event>"]
+    bad = ["<event name='a'></event>garbage", "<event name='a'/><event name='b'/>", "<event name='a'/> x",
+           "<event name='a'></event><event name='b'></event>", "<other/>", "", "<event name='a'>", None]
+    df = spark.createDataFrame(list(enumerate(good + bad)), "i int, payload string")
+    parsed = with_parsed(df, parse_payload("payload")).withColumn("bad", is_malformed(F.col("_p"), F.col("payload")))
+    assert [r.bad for r in parsed.orderBy("i").collect()] == [False] * len(good) + [True] * len(bad)
