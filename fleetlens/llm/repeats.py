@@ -370,7 +370,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     places = _repeated_anchors(texts, groups).groupBy("doc").agg(
         F.collect_set("at").alias("at"))
     spans = _repeated_spans(texts.select("doc", _packed("data").alias("data")).join(places, "doc"), groups * SPAN_GROUPS)
-    return spans.groupBy("doc").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")).withColumnRenamed("doc", id_col)
+    # A group has few spans of one document, so lists made before the shuffle would be larger than the spans.
+    return (spans.repartition("doc").groupBy("doc")
+            .agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end"))
+            .withColumnRenamed("doc", id_col))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
