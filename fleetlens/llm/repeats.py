@@ -193,11 +193,17 @@ def decompress(data: bytes) -> bytes:
     return ZstdDecompressor().decompress(data)
 
 
-def _packed(text: str):
-    @F.arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([compress(t.as_py() or b"") for t in texts], pa.binary())
-    return pack(F.col(text).cast("binary"))
+def _pack(texts: pa.Array) -> pa.Array:
+    return pa.array([compress(t.as_py() or b"") for t in texts], pa.binary())
+
+
+def _packed_texts(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Ids and packed texts of all documents.
+
+    Finding the spans and cutting them both join this; as the rows are the
+    same, Spark shuffles them once.
+    """
+    return docs.select(id_col, F.arrow_udf(_pack, "binary")(F.col(text).cast("binary")).alias("packed"))
 
 
 def _planes(x: np.ndarray) -> bytes:
@@ -313,8 +319,12 @@ def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
-    """Spans that earlier documents also have, from texts with the places of their repeated anchors."""
-    def send(ids, texts, places):
+    """Spans that earlier documents also have, from packed texts with the places of their repeated anchors, if any."""
+    def send(*columns):
+        rows = [row for row in zip(*columns) if row[2]]
+        if not rows:
+            return
+        ids, texts, places = zip(*rows)
         texts = [decompress(t) for t in texts]
         data = [np.pad(np.frombuffer(t, np.uint8), (BEFORE, LENGTH)) for t in texts]
         counts = [len(p) for p in places]
@@ -367,10 +377,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     texts = texts.filter(F.col("doc").isNotNull() & (F.length("data") >= LENGTH))
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
-    places = _repeated_anchors(texts, groups).groupBy("doc").agg(
-        F.collect_set("at").alias("at"))
-    spans = _repeated_spans(texts.select("doc", _packed("data").alias("data")).join(places, "doc"), groups * SPAN_GROUPS)
-    return spans.groupBy("doc").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")).withColumnRenamed("doc", id_col)
+    places = _repeated_anchors(texts, groups).groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("at").alias("at"))
+    # A left join, because an inner one would leave out null ids before the shuffle, which could then not be shared.
+    spans = _repeated_spans(_packed_texts(docs, id_col, text).join(places, id_col, "left"), groups * SPAN_GROUPS)
+    return (spans.groupBy(F.col("doc").alias(id_col))
+            .agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -396,5 +407,5 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text: s
         columns = list(zip(*out)) or [()] * 4
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           names=["kept", "n_bytes", "n_removed", "n_spans"])
-    return (docs.select(id_col, _packed(text).alias("_t")).join(spans, id_col, "left")
-            .select(id_col, cut("_t", "start", "end").alias("_c")).select(id_col, "_c.*"))
+    return (_packed_texts(docs, id_col, text).join(spans, id_col, "left")
+            .select(id_col, cut("packed", "start", "end").alias("_c")).select(id_col, "_c.*"))
