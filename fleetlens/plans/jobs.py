@@ -11,6 +11,8 @@ The returned DataFrame is read back from what was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from fleetlens import schemas, sinks
 from fleetlens.functions.common import name_key
 from fleetlens.operators import backups as bk
+from fleetlens.operators import consolidate as cs
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import registry as rg
 from fleetlens.session import new_run_dir
@@ -53,20 +56,21 @@ def ingest_backups(spark: SparkSession, data_dir: str, store: str | None = None)
 
     Rows that cannot be true (finish before start, size not positive,
     unknown type) go to ``quarantine`` with a reason; good rows go to
-    ``backups``.  Partitions are replaced as a whole, so a rerun or a restart
-    after a stop leaves the same table.
+    ``backups``.  Rows are merged into those already stored for the same day,
+    so a day may arrive in parts, and a rerun or a restart after a stop leaves
+    the same table.
     """
     store = _store(spark, store, "ingest_backups")
-    raw = read_table(spark, data_dir, "backups").dropDuplicates()
+    raw = read_table(spark, data_dir, "backups")
     reason = (F.when(F.col("finished_at") < F.col("started_at"), F.lit("finished_before_start"))
               .when(~(F.col("size_bytes") > 0) | F.col("size_bytes").isNull(), F.lit("size_not_positive"))
               .when(~F.col("backup_type").isin("D", "I", "L") | F.col("backup_type").isNull(),
                     F.lit("unknown_backup_type")))
     tagged = raw.withColumn("reason", reason).withColumn("finish_date", F.to_date("finished_at"))
-    staged = _stage(spark, tagged, store, "backups")
-    sinks.replace_partitions(staged.filter(F.col("reason").isNotNull()), f"{store}/quarantine", ["finish_date"])
-    sinks.replace_partitions(staged.filter(F.col("reason").isNull()).drop("reason"), f"{store}/backups",
-                             ["finish_date"])
+    merge_partitions(spark, tagged.filter(F.col("reason").isNotNull()), f"{store}/quarantine",
+                     _with(BACKUP_TABLE, ("reason", T.StringType())), "finish_date", None, store=store)
+    merge_partitions(spark, tagged.filter(F.col("reason").isNull()).drop("reason"), f"{store}/backups",
+                     BACKUP_TABLE, "finish_date", None, store=store)
     return _read_partitioned(spark, f"{store}/backups", BACKUP_TABLE).select(*BACKUP_TABLE.names)
 
 
@@ -77,13 +81,14 @@ def ingest_inventory_snapshots(spark: SparkSession, data_dir: str, store: str |
     """Inventory snapshots without repeats, with a join key, by snapshot date.
 
     ``db_key`` is the lower-cased, trimmed database name used to match other
-    sources.  A rerun replaces the snapshot dates it covers.
+    sources.  Rows are merged into those already stored for the same date, so
+    servers may deliver at different times, and a rerun changes nothing.
     """
     store = _store(spark, store, "ingest_inventory_snapshots")
-    rows = (read_table(spark, data_dir, "database_snapshots").dropDuplicates()
+    rows = (read_table(spark, data_dir, "database_snapshots")
             .withColumn("db_key", name_key("database_name"))
             .withColumn("snapshot_date", F.to_date("snapshot_at")))
-    sinks.replace_partitions(rows, f"{store}/database_snapshots", ["snapshot_date"])
+    merge_partitions(spark, rows, f"{store}/database_snapshots", SNAPSHOT_TABLE, "snapshot_date", None, store=store)
     return _read_partitioned(spark, f"{store}/database_snapshots", SNAPSHOT_TABLE).select(*SNAPSHOT_TABLE.names)
 
 
@@ -91,22 +96,23 @@ COUNTER_TABLE = _with(schemas.PERF_COUNTERS, ("sample_date", T.DateType()))
 
 
 def merge_partitions(spark: SparkSession, incoming: DataFrame, path: str, schema: T.StructType,
-                     part_col: str, key: str, prefer: str | None = None, store: str | None = None) -> None:
+                     part_col: str, key: str | None, prefer: str | None = None, store: str | None = None) -> None:
     """Merge ``incoming`` rows into the partitions of ``path`` they touch.
 
     Only the touched partitions are read (their values, one per day of the
     batch, are literals in the scan's partition filter), combined with the new
-    rows and reduced to one row per ``key``.  With ``prefer`` the row with the
+    rows and reduced to one row per ``key``, or without a key to one of each
+    set of equal rows.  With ``prefer`` the row with the
     latest value of that column wins, and one with a value over one without,
     whatever the order of batches; otherwise rows with one key are copies.  The
     merged partitions are staged first and then replace the old ones, so the
     table being read is never overwritten in the same job.
     """
-    touched = [r[0] for r in incoming.select(part_col).distinct().collect()]
     new = incoming
     if sinks.path_exists(spark, path):
+        touched = [r[0] for r in incoming.select(part_col).distinct().collect()]
         old = (spark.read.schema(schema).parquet(path)
-               .filter(F.col(part_col).isin(touched)))
+               .filter(F.col(part_col).isin(touched) | (F.col(part_col).isNull() & F.lit(None in touched))))
         combined = new.unionByName(old.select(*new.columns))
     else:
         combined = new
@@ -114,7 +120,7 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, path: str, schema
         rest = [c for c in new.columns if c not in (key, prefer)]
         merged = combined.groupBy(key).agg(F.max(F.struct(prefer, *rest)).alias("_r")).select(key, "_r.*")
     else:
-        merged = combined.dropDuplicates([key])
+        merged = combined.dropDuplicates([key] if key else None)
     staged = _stage(spark, merged.select(*schema.names), store or path + "_work", "merge")
     sinks.replace_partitions(staged, path, [part_col])
 
@@ -296,6 +302,41 @@ def register_servers(spark: SparkSession, registry_dir: str, batch: DataFrame, e
                          "is_active", "remote_user", "registered_at")
 
 
+HISTORY_TABLES = {"database_snapshots": "snapshots", "backups": "backups", "xevents": "events",
+                  "perf_counters": "samples", "repl_commands": "commands"}
+
+
+def consolidate_registry(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge double registrations and move all monitoring history to the surviving servers.
+
+    Writes a new folder of tables, named like the old ones so that any report
+    can read it, and leaves the old tables as they are.  ``surviving_servers``
+    maps old to surviving ids.  The report, one row per surviving server with
+    its history counts, is written last: a folder that has one is complete.
+    """
+    store = _store(spark, store, "consolidate_registry")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{store}/{name}.parquet")
+        return spark.read.parquet(f"{store}/{name}.parquet")
+    servers = read_table(spark, data_dir, "servers")
+    for name, id_col, name_col in (("environments", "environment_id", "environment_name"),
+                                   ("purposes", "purpose_id", "purpose_name")):
+        rows = read_table(spark, data_dir, name)
+        ids = cs.surviving_ids(rows, id_col, name_col)
+        write(rows.join(ids.filter("old_id <> new_id"), rows[id_col] == F.col("old_id"), "left_anti"), name)
+        servers = cs.with_surviving_id(servers, ids, id_col)
+    ids = write(cs.surviving_ids(servers, "server_id", "server_name"), "surviving_servers")
+    merged = write(cs.merge_servers(servers, ids), "servers")
+    moved = [write(cs.with_surviving_id(read_table(spark, data_dir, name), ids, "server_id"), name)
+             .select("server_id", F.lit(count).alias("feed")) for name, count in HISTORY_TABLES.items()]
+    counts = reduce(DataFrame.unionByName, moved).groupBy("server_id").agg(
+        *[F.count_if(F.col("feed") == count).alias(count) for count in HISTORY_TABLES.values()])
+    return write(merged.join(counts, "server_id", "left").select(
+        "server_id", "merged_servers", "environment_id", "purpose_id", "is_active", "registered_at",
+        *[F.coalesce(count, F.lit(0).cast("long")).alias(count) for count in HISTORY_TABLES.values()]), "report")
+
+
 def snapshot_registry(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Copy purposes, environments and servers into a new snapshot namespace."""
     destination = _store(spark, destination, "snapshot_registry")

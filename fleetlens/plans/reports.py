@@ -15,6 +15,7 @@ from fleetlens.functions.common import ts_lit
 from fleetlens.operators import backups as bk
 from fleetlens.operators import events as ev
 from fleetlens.operators import fleet as fl
+from fleetlens.operators import incidents as ic
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import links as lk
 from fleetlens.operators import metrics as mt
@@ -318,6 +319,12 @@ def incident_timeline(spark: SparkSession, data_dir: str, min_severity: int = 16
                                 server_restarts(spark, data_dir), bad)
 
 
+def incident_context(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    parsed = ev.parse_events(_t(spark, data_dir, "xevents"), {}, columns=["server_id", "ts", "event_name", "is_malformed"])
+    return ic.incident_context(_t(spark, data_dir, "incidents"), _t(spark, data_dir, "server_load"), parsed,
+                               _t(spark, data_dir, "backups"), hours)
+
+
 def daily_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.daily_fleet_report(describe_servers(spark, data_dir), _t(spark, data_dir, "xevents"),
                                  parse_events(spark, data_dir), _t(spark, data_dir, "backups"),

@@ -57,6 +57,13 @@ REPL_COLUMNS = _struct(
     ("table_name", _S), ("column_name", _S), ("ordinal", _I), ("data_type", _S),
     ("is_nullable", _B),
 )
+INCIDENTS = _struct(
+    ("incident_id", _L), ("server_id", _L), ("opened_at", _TS), ("closed_at", _TS), ("severity", _I),
+    ("category", _S),
+)
+SERVER_LOAD = _struct(
+    ("server_id", _L), ("hour_start", _TS), ("cpu_percent", _I), ("batch_per_s", _L), ("reads_per_s", _L),
+)
 
 TABLES = {
     "purposes": PURPOSES,
@@ -70,6 +77,8 @@ TABLES = {
     "perf_counters": PERF_COUNTERS,
     "repl_commands": REPL_COMMANDS,
     "repl_columns": REPL_COLUMNS,
+    "incidents": INCIDENTS,
+    "server_load": SERVER_LOAD,
 }
 
 # The six columns the registry restore writes for servers.

@@ -69,7 +69,8 @@ def ingest_event_batch(spark: SparkSession, batch: DataFrame, store: str) -> Non
     events_path, bad_path = f"{store}/xevents", f"{store}/quarantine"
     good = parsed.filter(~F.col("is_malformed")).select(*INGESTED_EVENT_COLUMNS)
     bad = batch.join(parsed.filter("is_malformed").select("event_id", "received_at"),
-                     ["event_id", "received_at"], "left_semi").withColumn("reason", F.lit("malformed_payload"))
+                     ["event_id", "received_at"], "left_semi").dropDuplicates(["event_id"])
+    bad = bad.withColumn("reason", F.lit("malformed_payload"))
     if path_exists(spark, events_path):
         dates = good.select("event_date").distinct()
         stored = (spark.read.schema(INGESTED_EVENT_SCHEMA).parquet(events_path)

@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["purposes", "environments", "servers", "links", "link_options", "database_snapshots",
-          "backups", "xevents", "perf_counters", "repl_commands", "repl_columns"]
+          "backups", "xevents", "perf_counters", "repl_commands", "repl_columns",
+          "incidents", "server_load"]
 
 
 def data_dir(sf: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import compare
 from fleetlens import schemas, sinks
 from fleetlens.operators import inventory as inv
-from fleetlens.plans import jobs
+from fleetlens.plans import jobs, nightly
 from fleetlens.plans.reference import reference_sql
 from fleetlens.sources.tables import read_table
 
@@ -68,3 +68,27 @@ def test_versioned_writes_keep_the_version_being_read(spark, scratch):
     p2 = sinks.write_new_version(spark, df.union(df), os.path.join(scratch, "t"))
     assert p1 != p2 and spark.read.parquet(p1).count() == 1
     assert sinks.latest_version_path(spark, os.path.join(scratch, "t")) == p2
+
+
+def test_backups_of_one_day_may_arrive_in_parts(spark, scratch):
+    t = dt.datetime(2026, 12, 1)
+    for night, ids in (("a", [1, 2]), ("b", [2, 3])):
+        rows = [(i, 1, "db", "D", t, t, 10, None, False, "disk") for i in ids]
+        spark.createDataFrame(rows, schemas.BACKUPS).write.parquet(f"{scratch}/{night}/backups.parquet")
+        out = jobs.ingest_backups(spark, f"{scratch}/{night}", f"{scratch}/store")
+    assert sorted(r.backup_id for r in out.collect()) == [1, 2, 3]
+
+
+def test_loading_the_same_feeds_again_stores_nothing(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001")
+    first = nightly.nightly_fleet_load(spark, path, scratch).agg(F.sum("stored"), F.sum("rows_read")).first()
+    again = nightly.nightly_fleet_load(spark, path, scratch)
+    assert first[0] > 0 and again.filter("stored <> 0 or set_aside <> 0 or repeats <> rows_read").count() == 0
+    assert again.agg(F.sum("rows_read")).first()[0] == first[1]
+
+
+def test_consolidating_twice_merges_nothing_more(spark, data_root, scratch):
+    once = jobs.consolidate_registry(spark, os.path.join(data_root, "odd"), f"{scratch}/once")
+    twice = jobs.consolidate_registry(spark, f"{scratch}/once", f"{scratch}/twice")
+    assert once.agg(F.max("merged_servers")).first()[0] > 1
+    assert compare.diff(twice, once.withColumn("merged_servers", F.lit(1)).toPandas()) == []
