@@ -1,10 +1,10 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
 A small network predicts every token from two tokens on either side.  Tokens
-are the most common words of the corpus; rarer words share one token.  Words
-are put into classes of like frequency, and a probability is that of the class
-times that of the word within it, which keeps each step cheap.  The sum of the
-log-probabilities of a document's tokens is its pseudo-likelihood.
+are the most common words of the corpus; rarer words share one token, whose
+probability is dealt out among them by how often each occurs.  Tokens are put into classes of like frequency, and a probability is that of the class
+times that of the token within it, which keeps each step cheap.  The sum of the
+log-probabilities of a document's words is its pseudo-likelihood.
 
 Training goes over every document: each partition improves its own copy of the
 weights, and the copies are averaged by their number of tokens.
@@ -24,22 +24,41 @@ from fleetlens.llm.quality import words
 CLASSES = 32
 PER_CLASS = 32
 TOKENS = CLASSES * PER_CLASS
-EDGE, RARE = 0, 1                          # beyond the text's ends; words outside the vocabulary
+EDGE, RARE = 0, 1                          # beyond the text's ends; words without a token of their own
+# Up to this number, the most common words are sent to every executor with
+# their counts; the counts of all others are joined by word.
+LISTED = 200_000
 AROUND = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 8192
 RATE = 0.1
 
 
-def vocabulary(docs: DataFrame, text: str = "text") -> tuple[dict[bytes, int], np.ndarray]:
-    """Token numbers of the most common words (in UTF-8), and how often each token occurs in all documents."""
-    counts = (docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy("word").count())
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each word occurs in all documents, as (word in UTF-8, count)."""
+    return (docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy("word").count()
+            .select(F.col("word").cast("binary").alias("word"), "count").checkpoint())
+
+
+def vocabulary(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """Numbers of the listed words, and how often each occurs.
+
+    Numbers below ``TOKENS`` are tokens.  ``RARE`` counts all words without
+    one, whether listed or not.
+    """
     top = counts.orderBy(F.desc("count"), "word").limit(TOKENS - 2).toPandas()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    often = np.zeros(TOKENS)
-    often[2:2 + len(top)] = top["count"]
-    often[RARE] = total - top["count"].sum()
-    return {w.encode(): i for i, w in enumerate(top["word"], 2)}, often
+    sizes = counts.groupBy("count").agg(F.count("*").alias("n")).toPandas().sort_values("count", ascending=False)
+    common = sizes["count"][sizes["n"].cumsum() <= LISTED]
+    number = {bytes(w): i for i, w in enumerate(top["word"], 2)}
+    often = [0, int((sizes["count"] * sizes["n"]).sum() - top["count"].sum()), *top["count"]]
+    often += [0] * (TOKENS - len(often))
+    if len(common):
+        listed = counts.filter(F.col("count") >= int(common.min())).toPandas()
+        for word, n in zip(map(bytes, listed["word"]), listed["count"]):
+            if word not in number:
+                number[word] = len(often)
+                often.append(n)
+    return number, np.array(often, dtype=np.float64)
 
 
 class WindowNetwork:
@@ -51,6 +70,7 @@ class WindowNetwork:
     def __init__(self, often: np.ndarray):
         """Start from the token frequencies, so that an untrained network is a unigram model."""
         rng = np.random.default_rng(0)
+        often = often[:TOKENS]
         share = ((often + 1) / (often + 1).sum()).reshape(CLASSES, PER_CLASS)
         self.embed = rng.normal(0, 0.3, self.SHAPES["embed"]).astype(np.float32)
         self.to_class = np.zeros(self.SHAPES["to_class"], np.float32)
@@ -132,7 +152,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _tokens(texts: list, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts with edges between them, and the number of tokens of each."""
+    """Word numbers of all texts with edges between them, and the number of words of each."""
     flat, sizes = [EDGE, EDGE], []
     for text in texts:
         own = [number.get(w, RARE) for w in (text or b"").split()]
@@ -142,10 +162,14 @@ def _tokens(texts: list, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarr
     return np.array(flat, dtype=np.int32), np.array(sizes, dtype=np.int64)
 
 
-def train_network(docs: DataFrame, text: str = "text", rounds: int = 1) -> tuple[dict[bytes, int], WindowNetwork]:
-    """Vocabulary and network trained on all documents, ``rounds`` times over."""
+def train_network(docs: DataFrame, text: str = "text", rounds: int = 1,
+                  counts: DataFrame | None = None) -> tuple[dict[bytes, int], np.ndarray, WindowNetwork]:
+    """Vocabulary and network trained on all documents, ``rounds`` times over.
+
+    ``counts`` are those of ``count_words``, if known.
+    """
     context = docs.sparkSession.sparkContext
-    number, often = vocabulary(docs, text)
+    number, often = vocabulary(count_words(docs, text) if counts is None else counts)
     network = WindowNetwork(often)
     for _ in range(rounds if often.sum() else 0):
         start = context.broadcast((number, often, network.flat()))
@@ -155,7 +179,7 @@ def train_network(docs: DataFrame, text: str = "text", rounds: int = 1) -> tuple
             own, n = WindowNetwork(often).load(flat), 0
             for batch in batches:
                 tokens, sizes = _tokens(batch.column(0).to_pylist(), number)
-                own.pass_over(tokens, train=True)
+                own.pass_over(np.where(tokens < TOKENS, tokens, RARE), train=True)
                 n += int(sizes.sum())
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.flat()], pa.list_(pa.float32()))],
@@ -164,23 +188,53 @@ def train_network(docs: DataFrame, text: str = "text", rounds: int = 1) -> tuple
         mean = (copies.select("n", F.posexplode("weights").alias("at", "w")).groupBy("at")
                 .agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).orderBy("at").toPandas())
         network.load(mean["w"].to_numpy())
-    return number, network
+    return number, often, network
 
 
-def score_function(docs: DataFrame, number: dict[bytes, int], network: WindowNetwork):
-    """Column function text -> struct<n_tokens, log_likelihood>.
+def score_function(docs: DataFrame, number: dict[bytes, int], often: np.ndarray, network: WindowNetwork):
+    """Column function text -> struct<n_tokens, log_likelihood, n_unlisted>.
 
-    The summed log-probability of all tokens of the whole text, each given
+    The summed log-probability of all words of the whole text, each given
     its neighbours; 0 tokens and 0.0 for a null text or one without a word.
+    The ``n_unlisted`` words outside the list count as if they occurred once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((number, network))
+    share = np.zeros(len(often))
+    share[TOKENS:] = np.log(often[TOKENS:])
+    share[[RARE, *range(TOKENS, len(often))]] -= np.log(max(often[RARE], 1))
+    shared = docs.sparkSession.sparkContext.broadcast((number, share, network))
 
-    @F.arrow_udf("struct<n_tokens:long, log_likelihood:double>")
+    @F.arrow_udf("struct<n_tokens:long, log_likelihood:double, n_unlisted:long>")
     def score(texts: pa.Array) -> pa.Array:
-        number, network = shared.value
+        number, share, network = shared.value
         tokens, sizes = _tokens(texts.to_pylist(), number)
-        ends = np.r_[0, np.cumsum(network.pass_over(tokens), dtype=np.float64)]
+        own = tokens[tokens != EDGE]
+        each = network.pass_over(np.where(tokens < TOKENS, tokens, RARE)) + share[own]
         at = np.r_[0, np.cumsum(sizes)]
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ends[at[1:]] - ends[at[:-1]])],
-                                          names=["n_tokens", "log_likelihood"])
+        ends, unlisted = np.r_[0, np.cumsum(each)], np.r_[0, np.cumsum(own == RARE)]
+        return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(x[at[1:]] - x[at[:-1]]) for x in (ends, unlisted))],
+                                          names=["n_tokens", "log_likelihood", "n_unlisted"])
     return lambda text: score(F.lower(text).cast("binary"))
+
+
+def document_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rounds: int = 1) -> DataFrame:
+    """Id, n_tokens and log_likelihood of every document, under a network trained on all of them.
+
+    Every word counts with its own frequency, however rare it is.
+    """
+    counts = count_words(docs, text)
+    number, often, network = train_network(docs, text, rounds, counts)
+    score = score_function(docs, number, often, network)
+    shared = docs.sparkSession.sparkContext.broadcast(number)
+
+    @F.arrow_udf("array<binary>")
+    def unlisted(texts: pa.Array) -> pa.Array:
+        number = shared.value
+        return pa.array([[w for w in (t or b"").split() if w not in number] for t in texts.to_pylist()],
+                        pa.list_(pa.binary()))
+    # Rows that share id and text have the same mean, so they need no telling apart.
+    key = F.xxhash64(id_col, text).alias("_key")
+    means = (docs.select(key, F.explode(unlisted(F.lower(text).cast("binary"))).alias("word")).join(counts, "word")
+             .groupBy("_key").agg(F.avg(F.log("count")).alias("_mean")))
+    return (docs.select(id_col, key, score(text).alias("_s")).select(id_col, "_key", "_s.*").join(means, "_key", "left")
+            .select(id_col, "n_tokens", (F.col("log_likelihood") + F.coalesce(F.col("_mean") * F.col("n_unlisted"), F.lit(0.0)))
+                    .alias("log_likelihood")))

@@ -87,11 +87,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    docs = _table(spark, data_dir, "documents")
-    score = lm.score_function(docs, *lm.train_network(docs))
-    return docs.select("doc_id", score("text").alias("_s")).select(
-        "doc_id", "_s.n_tokens", "_s.log_likelihood",
-        F.expr("_s.log_likelihood / nullif(_s.n_tokens, 0)").alias("per_token"))
+    return lm.document_scores(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_tokens", "log_likelihood", F.expr("log_likelihood / nullif(n_tokens, 0)").alias("per_token"))
 
 
 def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
