@@ -11,7 +11,10 @@ documents that share a passage share an anchor in it.
    take logarithmic time: prefix polynomial hashes and binary search give the
    common extension of two suffixes.  Neighbours in that order tell which
    strings are equal, checked on the bytes themselves.
-3. The covered spans are cut from the texts.
+3. An anchor at very many places would overfill one task.  Its surroundings are
+   put in suffix order batch by batch; the strings of each batch's smallest
+   document then meet those of other batches, string by string.
+4. The covered spans are cut from the texts.
 
 Copies inside one batch are settled there, so a passage that very many
 documents share sends one row per batch.
@@ -37,6 +40,10 @@ BATCH_BYTES = 4_000_000
 GROUP_BYTES = 24_000_000
 # The bytes around anchors take more room than the anchors, so they get more groups.
 SPAN_GROUPS = 5
+# From so many places on, an anchor's surroundings are not brought together in one group.
+HOT_PLACES = 200_000
+# Text in which such anchors are looked for, at least.
+HOT_BYTES = 16_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PLACES = "doc long, at int"
 SPANS = "doc long, start int, end int"
@@ -152,12 +159,12 @@ def _compare(a: np.ndarray, b: np.ndarray, hashes: np.ndarray, data: np.ndarray)
     return np.where(low == data.shape[1], 0, np.sign(data[a, at].astype(int) - data[b, at]))
 
 
-def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np.ndarray,
-            doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last start, relative to the anchor, of the strings that an earlier document also has.
+def equal_strings(around: np.ndarray, before: np.ndarray, after: np.ndarray,
+                  doc: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each distance of a string's start before its anchor: that distance, the rows, and the smallest document with the same string.
 
     ``around`` holds ``BEFORE`` bytes before and ``LENGTH`` from each anchor on,
-    of which ``before`` and ``after`` lie inside the text.  (1, 0) for none.
+    of which ``before`` and ``after`` lie inside the text.
     """
     right = np.ascontiguousarray(around[:, BEFORE:])
     left = np.ascontiguousarray(around[:, :BEFORE][:, ::-1])
@@ -165,7 +172,6 @@ def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np
     for side in (left, right):
         order, shared = suffix_order(group, prefix_hashes(side), side)
         ranks.append((order, shared))
-    lowest, highest = np.full(len(doc), 1), np.full(len(doc), -LENGTH)
     for back in range(BEFORE + 1):
         kind = np.zeros(len(doc), np.int64)
         for (order, shared), need in zip(ranks, (back, LENGTH - back)):
@@ -175,7 +181,14 @@ def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np
         whole = np.flatnonzero((before >= back) & (after >= LENGTH - back))
         by = whole[np.lexsort((doc[whole], kind[whole]))]
         new = np.r_[True, np.diff(kind[by]) != 0] if len(by) else np.zeros(0, bool)
-        least = doc[by][np.flatnonzero(new)][np.cumsum(new) - 1] if len(by) else doc[:0]
+        yield back, by, doc[by][np.flatnonzero(new)][np.cumsum(new) - 1] if len(by) else doc[:0]
+
+
+def covered(group: np.ndarray, around: np.ndarray, before: np.ndarray, after: np.ndarray,
+            doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start, relative to the anchor, of the strings that an earlier document also has; (1, 0) for none."""
+    lowest, highest = np.full(len(doc), 1), np.full(len(doc), -LENGTH)
+    for back, by, least in equal_strings(around, before, after, doc, group):
         hit = by[least < doc[by]]
         lowest[hit] = np.minimum(lowest[hit], -back)
         highest[hit] = np.maximum(highest[hit], -back)
@@ -318,8 +331,58 @@ def _repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
     return _grouped(send, settle, docs, groups, PLACES)
 
 
-def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
+def _hot_anchors(texts: DataFrame, total: int) -> np.ndarray:
+    """Sorted hashes of the anchors at ``HOT_PLACES`` places or more.
+
+    They are estimated from a share of the documents: they only decide how
+    rows are dealt out, not what is found.
+    """
+    share = max(1, min(HOT_PLACES // 100, total // HOT_BYTES))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _batches(batches):
+            data = np.frombuffer(b"".join(found), np.uint8)
+            at, _ = anchors(data, offsets([len(t) for t in found]))
+            h, n = np.unique(row_hashes(data[np.add.outer(at, np.arange(ANCHOR))]), return_counts=True)
+            yield _records([h.view(np.int64), n], ["h", "n"], [pa.int64(), pa.int64()])
+    hot = (texts.filter(F.pmod(F.xxhash64("doc"), F.lit(share)) == 0).mapInArrow(count, "h long, n long")
+           .groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") * share >= HOT_PLACES).select("h").toPandas())
+    return np.sort(hot["h"].to_numpy(np.int64).view(np.uint64))
+
+
+def _strings(around: np.ndarray, rows: np.ndarray, backs: np.ndarray) -> np.ndarray:
+    """The strings that start ``backs`` bytes before the anchors of ``rows``."""
+    return around[rows[:, None], (BEFORE - backs)[:, None] + np.arange(LENGTH)]
+
+
+def _turned(doc: np.ndarray) -> bytes:
+    return compress(np.ascontiguousarray(doc.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def _repeated_spans(docs: DataFrame, groups: int, hot: np.ndarray) -> DataFrame:
     """Spans that earlier documents also have, from packed texts with the places of their repeated anchors, if any."""
+    def send_strings(around, before, after, doc, place, anchor):
+        """Settle hot anchors within the batch, and send each string of its smallest document to the group of its hash."""
+        low, high = np.full(len(doc), 1), np.full(len(doc), -LENGTH)
+        rows, backs = [], []
+        for back, by, least in equal_strings(around, before, after, doc, np.unique(anchor, return_inverse=True)[1]):
+            hit, own = by[least < doc[by]], by[least == doc[by]]
+            low[hit], high[hit] = np.minimum(low[hit], -back), np.maximum(high[hit], -back)
+            rows.append(own)
+            backs.append(np.full(len(own), back))
+        hit = low <= high
+        if hit.any():
+            yield _settled(*_joined(doc[hit], (place + low)[hit], (place + high + LENGTH)[hit]))
+        rows, backs = np.concatenate(rows), np.concatenate(backs)
+        group = np.empty(len(rows), np.int64)
+        for i in range(0, len(rows), 100_000):
+            k = slice(i, i + 100_000)
+            group[k] = (row_hashes(_strings(around, rows[k], backs[k])) >> np.uint64(32)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        for k in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
+            yield (groups + int(group[k[0]]), compress(_strings(around, rows[k], backs[k]).tobytes()),
+                   _turned(doc[rows[k]]), _planes(place[rows[k]] - backs[k]))
+
     def send(*columns):
         rows = [row for row in zip(*columns) if row[2]]
         if not rows:
@@ -338,17 +401,28 @@ def _repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
         if later.any():
             yield _settled(*_joined(doc[later], (place - before)[later], (place + after)[later]))
         left = np.flatnonzero(~later)
-        group = (row_hashes(around[left, BEFORE:BEFORE + ANCHOR]) >> np.uint64(32)) % np.uint64(groups)
+        anchor = row_hashes(around[left, BEFORE:BEFORE + ANCHOR])
+        if len(hot) and (many := np.isin(anchor, hot)).any():
+            k = left[many]
+            yield from send_strings(around[k], before[k], after[k], doc[k], place[k], anchor[many])
+            left, anchor = left[~many], anchor[~many]
+        group = (anchor >> np.uint64(32)) % np.uint64(groups)
         for g in np.unique(group):
             k = left[group == g]
             yield (int(g), compress(np.ascontiguousarray(around[k]).tobytes()),
-                   compress(np.ascontiguousarray(doc[k].astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()),
-                   _planes(place[k]), _planes(after[k]))
+                   _turned(doc[k]), _planes(place[k]), _planes(after[k]))
 
     def settle(rows):
-        around = np.concatenate([np.frombuffer(decompress(r[0]), np.uint8).reshape(-1, AROUND) for r in rows])
+        strings = rows[0][3] is None                             # of hot anchors; they have groups of their own
+        around = np.concatenate([np.frombuffer(decompress(r[0]), np.uint8).reshape(-1, LENGTH if strings else AROUND)
+                                 for r in rows])
         doc = np.concatenate([np.ascontiguousarray(np.frombuffer(decompress(r[1]), np.uint8).reshape(8, -1).T)
                               .view("<i8").ravel() for r in rows])
+        if strings:
+            start = np.concatenate([_unplaned(r[2]) for r in rows]).astype(np.int64)
+            later, _ = in_earlier(around, doc)
+            yield _joined(doc[later], start[later], start[later] + LENGTH)
+            return
         place, after = (np.concatenate([_unplaned(r[i]) for r in rows]).astype(np.int64) for i in (2, 3))
         before = np.minimum(place, BEFORE)
         later, kind = in_earlier(np.column_stack([around, before, after]).astype(np.uint8), doc)
@@ -379,7 +453,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     groups = total // GROUP_BYTES + 1
     places = _repeated_anchors(texts, groups).groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("at").alias("at"))
     # A left join, because an inner one would leave out null ids before the shuffle, which could then not be shared.
-    spans = _repeated_spans(_packed_texts(docs, id_col, text).join(places, id_col, "left"), groups * SPAN_GROUPS)
+    spans = _repeated_spans(_packed_texts(docs, id_col, text).join(places, id_col, "left"), groups * SPAN_GROUPS,
+                            _hot_anchors(texts, total))
     return (spans.groupBy(F.col("doc").alias(id_col))
             .agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")))
 
