@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chat, decontaminate, langid, lm, pieces, quality, repeats, secrets, simhash, urls
+from fleetlens.llm import (
+    chat, decontaminate, exact, langid, lm, periods, pieces, prefixes, quality, repeats, secrets, simhash, urls,
+)
 from fleetlens.session import configure
 
 
@@ -96,3 +98,28 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     return repeats.cut_spans(docs, repeats.repeated_passages(docs)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that have the same text; that with the greatest id stays."""
+    return exact.find_copies(configure(spark), f"{data_dir}/documents.parquet").select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared or single opening of conversations: who has it, how it branches and what sharing it saves."""
+    return prefixes.prefix_trie(prefixes.conversation_paths(turns, conversations))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the rest."""
+    runs = F.col("_p.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (docs.select("doc_id", periods.periodic_runs("text").alias("_p")).withColumn("_l", longest)
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), (-F.col("_l.start")).alias("start"),
+                    F.col("_l.length").alias("length"), (-F.col("_l.period")).alias("period"),
+                    F.expr("1000 * _l.length div -_l.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                    F.sha2("_p.collapsed", 256).alias("collapsed_sha256")))
