@@ -18,6 +18,8 @@ REQUIRED_CONF = {
     # Streaming state may outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Reserving disk ahead costs megabytes for every partition of the state, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
