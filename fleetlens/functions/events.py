@@ -51,8 +51,7 @@ EVENT_FIELDS = {
 # but white space, comments and processing instructions.
 _ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[(CDATA)\[.*?\]\]>"
 _EVENT_ROOT = r"^\s*<event[\s/>]"
-_AFTER_ROOT = (r"</event\s*>\s*\S"
-               r"""|^\s*<event(\s+[^\s=<>]+\s*=\s*("[^"]*"|'[^']*'))*\s*/>\s*\S""")
+_EVENT_TAG = r"""</event\s*>|<event(?:\s+[^\s=<>]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*/?>"""
 
 
 def parse_payload(payload) -> Column:
@@ -73,11 +72,26 @@ def with_parsed(df: DataFrame, parse: Column, name: str = "_p") -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parse.alias(name)))))
 
 
+def _has_one_root(payload: Column) -> Column:
+    """Whether everything in a parsed payload belongs to one ``event`` element; such elements may be nested."""
+    # Nearly always the only closing tag of that name ends the text.
+    plain = (payload.startswith("<event ") & (F.instr(payload, "</event") == F.length(payload) - 7)
+             & payload.endswith("</event>") & ~payload.contains("/>"))
+    elements = F.regexp_replace(payload, _ASIDES, "$1")
+    step = lambda tag: F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+    nesting = F.aggregate(
+        F.regexp_extract_all(elements, F.lit(_EVENT_TAG), F.lit(0)), F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots")),
+        lambda s, tag: F.struct((s["depth"] + step(tag)).alias("depth"),
+                                (s["roots"] + (s["depth"] + step(tag) == 0).cast("int")).alias("roots")))
+    # Not an OR: Spark works out repeated parts of its right side for every row.
+    return F.when(plain, True).otherwise(
+        elements.rlike(_EVENT_ROOT) & elements.rlike(rf"(?s)^.*(?:{_EVENT_TAG})\s*$")
+        & (nesting == F.struct(F.lit(0).alias("depth"), F.lit(1).alias("roots"))))
+
+
 def is_malformed(parsed: Column, payload: Column) -> Column:
     """Whether a payload is anything but one well-formed ``event`` element."""
-    elements = F.regexp_replace(payload, _ASIDES, "$1")
-    return (parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-            | ~elements.rlike(_EVENT_ROOT) | elements.rlike(_AFTER_ROOT))
+    return parsed.isNull() | parsed["_corrupt_record"].isNotNull() | ~_has_one_root(payload)
 
 
 def first_value(items: Column, name: str) -> Column:

@@ -295,8 +295,12 @@ def test_a_huge_value_leaves_no_trace_in_later_baselines(spark):
 def test_only_one_event_element_is_well_formed(spark):
     # Made-up payloads, some of them broken on purpose.
     good = ["<event name='a'/>", "<?xml version='1.0'?><!-- c --><event name='a'></event> <!-- </event> x -->",
-            "<event name='a'><action name='statement_text'><value><![CDATA[</event> x]]></value></action></event>"]
-    bad = ["<event name='a'></event>garbage", "<event name='a'/><event name='b'/>", "<event name='a'/> x",
+            "<event name='a'><action name='statement_text'><value><![CDATA[</event> x]]></value></action></event>",
+            "<event name='a'><data name='n'><value>1</value></data><event name='b'></event></event>",
+            "<event name='a'><event name='b'/><eventful/></event >\n", '<event name="a"></event>',
+            "<event name='a'><event><event x='>'></event></event><event/></event>"]
+    bad = ["<event name='a'></event>garbage", "<event name='a'><event></event></event><event></event>",
+           '<event name="a"/>text</event>', '<event name="a"></event ><b></event>', "<event name='a'></event><b/>", "<event name='a'/><event name='b'/>", "<event name='a'/> x",
            "<event name='a'></event><event name='b'></event>", "<other/>", "", "<event name='a'>", None]
     df = spark.createDataFrame(list(enumerate(good + bad)), "i int, payload string")
     parsed = with_parsed(df, parse_payload("payload")).withColumn("bad", is_malformed(F.col("_p"), F.col("payload")))
