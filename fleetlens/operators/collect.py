@@ -1,80 +1,55 @@
-"""Collecting one remote read from every planned link.
-
-Each link is read and staged to Parquet as its own Spark job, from a
-bounded pool of driver threads, so one unreachable server fails only its
-own job and the plan never grows with the fleet.  The staged outputs are then
-read together and tagged with their origin.  Only the link list and the
-per-link status pass through the driver; collected rows never do.
-"""
+"""Collecting one remote read from every planned link."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import sinks
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("server_id", T.LongType()), T.StructField("link_name", T.StringType()),
-    T.StructField("ok", T.BooleanType()), T.StructField("row_count", T.LongType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def _safe_name(link_name: str) -> str:
-    """Folder name of a link: readable, with a digest that keeps different names apart."""
-    key = link_name.lower()
-    readable = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key)
-    return f"{readable}-{sha256(key.encode()).hexdigest()[:12]}"
+from fleetlens.sources.fleet import ORIGIN, STATUS, LinkRead, read_links
 
 
-def collect_fleet(spark: SparkSession, links: DataFrame, read: Callable[[Mapping], DataFrame],
-                  staging_dir: str, collected_at: dt.datetime, schema: T.StructType | None = None,
-                  max_parallel: int = 8) -> tuple[DataFrame, DataFrame]:
+def collect_fleet(spark: SparkSession, links: DataFrame, read: LinkRead, staging_dir: str, collected_at: dt.datetime,
+                  schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Run one read on every link; returns ``(rows, status)``.
 
-    ``links`` holds ``link_name, server_id`` and whatever ``read`` needs of a
-    link; ``sources.remote.remote_reader`` makes a ``read`` for databases.
-    Rows gain ``server_id, link_name, collected_at``.  A link whose staged
-    output is already complete (a restart) is not read again.  ``schema``
-    casts every target's columns to one declared shape, since remote
-    versions may differ; without it a column that some links lack is NULL
-    there.  The status names the kind of error only: messages of a database
-    can hold the login.
-    """
-    targets = [r.asDict() for r in links.collect()]
-
-    def one(link):
-        out = f"{staging_dir.rstrip('/')}/{_safe_name(link['link_name'])}"
-        try:
-            if not sinks.path_exists(spark, f"{out}/_SUCCESS"):
-                df = read(link)
-                if schema is not None:
-                    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-                (df.withColumn("server_id", F.lit(link["server_id"]).cast("long"))
-                 .withColumn("link_name", F.lit(link["link_name"]))
-                 .withColumn("collected_at", F.lit(collected_at).cast("timestamp_ntz"))
-                 .write.mode("overwrite").parquet(out))
-            n = sinks.count_rows(spark.read.parquet(out))
-            return (link["server_id"], link["link_name"], True, n, None, out)
-        except Exception as exc:
-            return (link["server_id"], link["link_name"], False, None, type(exc).__name__, None)
+    ``links`` holds ``server_id, link_name`` and whatever ``read`` needs of a
+    link; ``sources.fleet.query_reader`` makes a ``read`` for databases.  Rows
+    have the columns of ``schema`` and ``server_id, link_name, collected_at``.
+    The status has one row per link: ``server_id, link_name, ok, row_count,
+    error``.  A failed link has no rows and does not stop the others.
 
-    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        results = list(pool.map(one, targets))
-    status = spark.createDataFrame([r[:5] for r in results], STATUS_SCHEMA)
-    paths = [r[5] for r in results if r[2]]
-    if paths:
-        rows = spark.read.option("mergeSchema", "true").parquet(*paths)
-    else:
-        fields = list(schema.fields) if schema is not None else []
-        rows = spark.createDataFrame([], T.StructType(fields + [
-            T.StructField("server_id", T.LongType()), T.StructField("link_name", T.StringType()),
-            T.StructField("collected_at", T.TimestampNTZType())]))
+    All links are read by one Spark job, whose result is stored as a new
+    version under ``staging_dir``.  Called again with the same folder, after a
+    stop or to retry, it reads only links that no stored version has whole.
+    Only the list of links passes through the driver.
+    """
+    columns = T.StructType([f for f in schema.fields if f.name not in ORIGIN.names])
+    every = T.StructType([*columns, *ORIGIN, *STATUS])
+
+    def attempts() -> DataFrame:
+        """What is stored so far, with the version it is from."""
+        versions = sinks.list_versions(spark, staging_dir)
+        out = spark.createDataFrame([], T.StructType([*every, T.StructField("version", T.IntegerType())]))
+        if versions:
+            stored = spark.read.schema(every).parquet(*[f"{staging_dir.rstrip('/')}/v-{v:05d}" for v in versions])
+            file = F.regexp_extract(F.col("_metadata.file_path"), r"/v-(\d+)/[^/]*$", 1)
+            out = stored.withColumn("version", file.cast("int"))
+        return out
+    done = attempts().filter("ok").select("link_name")
+    missing = [r.asDict() for r in links.join(done, "link_name", "left_anti").collect()]
+    if missing:
+        found = read_links(spark, missing, read, columns, collected_at)
+        # A file per link would be many small ones.
+        sinks.write_new_version(spark, found.hint("rebalance"), staging_dir)
+    stored = attempts()
+    last = stored.filter("ok is not null").groupBy("link_name").agg(
+        F.max_by(F.struct("server_id", *STATUS.names, "version"), "version").alias("_s"))
+    status = last.select("_s.server_id", "link_name", *[f"_s.{c}" for c in STATUS.names]).join(
+        links.select("link_name"), "link_name", "left_semi").select("server_id", "link_name", *STATUS.names)
+    whole = last.filter("_s.ok").select("link_name", "_s.version")
+    rows = stored.filter("ok is null").join(whole, ["link_name", "version"], "left_semi").select(*columns.names, *ORIGIN.names)
     return rows, status

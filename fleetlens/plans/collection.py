@@ -11,11 +11,9 @@ already staged and rows already stored.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens import schemas, sinks
 from fleetlens.operators import inventory as inv
@@ -23,6 +21,7 @@ from fleetlens.operators import links as lk
 from fleetlens.operators import registry as rg
 from fleetlens.operators.collect import collect_fleet
 from fleetlens.plans import jobs
+from fleetlens.sources.fleet import LinkRead
 from fleetlens.sources.tables import read_table
 
 INVENTORY_QUERY = ("SELECT snapshot_at, database_name, size_mb, state, recovery_model, compat_level "
@@ -43,12 +42,12 @@ def planned_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.plan_links(endpoints, inv.inventory_databases(read_table(spark, data_dir, "database_snapshots")))
 
 
-def link_and_load_servers(spark: SparkSession, data_dir: str, store: str, read: Callable[[Mapping], DataFrame],
-                          collected_at: dt.datetime, max_parallel: int = 8) -> DataFrame:
+def link_and_load_servers(spark: SparkSession, data_dir: str, store: str, read: LinkRead,
+                          collected_at: dt.datetime) -> DataFrame:
     """Run the whole job; returns one status row per server link collected.
 
     ``read`` returns the inventory of the server behind a link, for a database
-    ``remote_reader`` with ``INVENTORY_QUERY``.
+    ``query_reader`` with ``INVENTORY_QUERY``.
     """
     lk.reconcile_links(planned_links(spark, data_dir), read_table(spark, data_dir, "links")).write.mode("overwrite").parquet(
         f"{store}/link_actions")
@@ -56,9 +55,7 @@ def link_and_load_servers(spark: SparkSession, data_dir: str, store: str, read:
         "overwrite").parquet(f"{store}/option_audit")
     stamp = collected_at.strftime("%Y%m%dT%H%M%S")
     declared = schemas.DATABASE_SNAPSHOTS
-    fields = [f for f in declared.fields if f.name != "server_id"]
-    rows, status = collect_fleet(spark, server_links(spark, data_dir), read, f"{store}/staging/{stamp}", collected_at,
-                                 schema=T.StructType(fields), max_parallel=max_parallel)
+    rows, status = collect_fleet(spark, server_links(spark, data_dir), read, f"{store}/staging/{stamp}", collected_at, declared)
     batch = rows.select(*declared.names)
     jobs.append_history(spark, f"{store}/inventory_history", batch,
                         key=["server_id", "database_name", "snapshot_at"], time_col="snapshot_at",

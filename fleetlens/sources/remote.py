@@ -60,8 +60,3 @@ def scan_remote(spark: SparkSession, link: Mapping, table_or_query: str,
         raise RemoteReadError(f"link {link['link_name']}: remote read failed "
                               f"({type(exc).__name__})") from None
 
-
-def remote_reader(spark: SparkSession, table_or_query: str, credentials: Callable[[str], tuple[str, str]],
-                  url_for: Callable[[Mapping], str], **options) -> Callable[[Mapping], DataFrame]:
-    """A function that runs one read on the link it is given; ``options`` are those of ``scan_remote``."""
-    return lambda link: scan_remote(spark, link, table_or_query, credentials, url_for, **options)
