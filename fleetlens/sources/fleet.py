@@ -1,13 +1,14 @@
 """One read on every link of a fleet as a single partitioned source.
 
-Each link is an input partition, so executors read the servers in parallel,
-a lost task reads only its own link again, and the plan does not grow with the
+Each input partition is a few links, so executors read the servers in parallel,
+a lost task reads only its own links again, and the plan does not grow with the
 fleet.  A link that fails contributes a status row instead of failing the read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
@@ -25,27 +26,31 @@ ORIGIN = T.StructType([T.StructField("server_id", T.LongType()), T.StructField("
 STATUS = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("row_count", T.LongType()),
                        T.StructField("error", T.StringType())])
 BATCH_ROWS = 10_000
-
-
-class LinkPartition(InputPartition):
-    def __init__(self, link: Mapping):
-        super().__init__(link["link_name"])
-        self.link = link
+# Starting a task costs more than a small read.  Use 1 where reads are long.
+LINKS_PER_TASK = 8
 
 
 class FleetReader(DataSourceReader):
-    def __init__(self, source: FleetSource):
-        self.links, self.fetch, self.columns = source.links, source.fetch, source.columns
-        self.collected_at = source.collected_at
+    def __init__(self, source: FleetSource, links: list[Mapping]):
+        self.links = links
+        self.fetch, self.columns, self.collected_at = source.fetch, source.columns, source.collected_at
+        self.per_task = source.per_task
+
+    def __getstate__(self) -> dict:
+        # Each task gets a copy of the reader, but only its own links.
+        return {**self.__dict__, "links": None}
 
     def partitions(self) -> list[InputPartition]:
+        n = self.per_task
         # A source needs a partition even if there is nothing to read.
-        return [LinkPartition(link) for link in self.links] or [InputPartition(None)]
+        return [InputPartition(self.links[i:i + n]) for i in range(0, len(self.links), n)] or [InputPartition([])]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        if partition.value is None:
-            return
-        link, count, error = partition.link, 0, None
+        for link in partition.value:
+            yield from self.read_link(link)
+
+    def read_link(self, link: Mapping) -> Iterator[pa.RecordBatch]:
+        count, error = 0, None
         names, types = self.columns.names, to_arrow_schema(T.StructType([*self.columns, *ORIGIN, *STATUS]))
 
         def batch(rows: list[Mapping], **status) -> pa.RecordBatch:
@@ -66,10 +71,10 @@ class FleetReader(DataSourceReader):
 
 class FleetSource(DataSource):
     """Base of the source that ``read_links`` registers; a subclass holds what to read."""
-    links: list[Mapping] = []
     fetch: LinkRead
     columns: T.StructType
     collected_at: dt.datetime
+    per_task: int
 
     @classmethod
     def name(cls) -> str:
@@ -79,22 +84,26 @@ class FleetSource(DataSource):
         return T.StructType([*self.columns, *ORIGIN, *STATUS])
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return FleetReader(self)
+        reader = FleetReader(self, json.loads(self.options["links"]))
+        self.options = {}                                   # the source is sent to each task as well
+        return reader
 
 
 def read_links(spark: SparkSession, links: list[Mapping], fetch: LinkRead, columns: T.StructType,
-               collected_at: dt.datetime) -> DataFrame:
+               collected_at: dt.datetime, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Rows of every link, tagged with their origin, and one status row per link.
 
     ``links`` are mappings with ``server_id``, ``link_name`` and whatever
-    ``fetch`` needs.  A column that a server lacks is NULL; others than
+    ``fetch`` needs, as numbers and texts.  A column that a server lacks is NULL; others than
     ``columns`` are left out.  A value of a wrong type fails its link.  Rows
     read before a link failed are in the result as well.
     """
+    columns = T.StructType([f for f in columns if f.name not in ORIGIN.names])
     source = type("LinkedFleet", (FleetSource,), {
-        "links": links, "fetch": staticmethod(fetch), "columns": columns, "collected_at": collected_at})
+        "fetch": staticmethod(fetch), "columns": columns, "collected_at": collected_at,
+        "per_task": links_per_task})
     spark.dataSource.register(source)
-    return spark.read.format(source.name()).load()
+    return spark.read.format(source.name()).option("links", json.dumps(links, default=str)).load()
 
 
 def query_reader(connect: Callable[[Mapping], object], query: str) -> LinkRead:
