@@ -234,3 +234,27 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
         out.append(F.col("_total").cast("long").alias(count_col))
     return picked.select(*keys, *out)
 
+
+def latest_before(rows: DataFrame, marks: DataFrame, keys: list[str], row_time: str, mark_time: str,
+                  mark_order: list[str], chunk: str = "HOUR", name: str = "_mark") -> DataFrame:
+    """Add to every row the latest mark of its keys at or before its time, as a struct; NULL if there is none.
+
+    Of marks with one time the greatest by ``mark_order`` counts.  ``marks``
+    has the keys, ``mark_time`` and whatever the struct shall hold.  Both sides
+    meet per key and ``chunk`` of time, and a one-row-per-chunk summary carries
+    the last mark over to later chunks, so no task gets all rows of a key.
+    Times must not be NULL.
+    """
+    rest = [c for c in marks.columns if c not in (*keys, mark_time, *mark_order)]
+    mark = F.struct(mark_time, *mark_order, *rest)
+    sides = (rows.select(*keys, F.col(row_time).alias("_at"), F.struct(*rows.columns).alias("_row"))
+             .unionByName(marks.select(*keys, F.col(mark_time).alias("_at"), mark.alias("_own")), allowMissingColumns=True)
+             .withColumn("_chunk", F.date_trunc(chunk, "_at")))
+    # A mark counts for rows of the same moment.
+    so_far = (Window.partitionBy(*keys, "_chunk").orderBy("_at", F.col("_row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sides.groupBy(*keys, "_chunk").agg(F.max("_own").alias("_last"))
+               .select(*keys, "_chunk", F.max("_last").over(earlier).alias("_carried")))
+    return (sides.withColumn("_own", F.max("_own").over(so_far)).filter("_row is not null")
+            .join(carried, [*keys, "_chunk"], "left").select("_row.*", F.coalesce("_own", "_carried").alias(name)))

@@ -137,3 +137,34 @@ def metric_anomalies(gauge_rows: DataFrame, baseline_rows: int = 288, min_rows:
             .select("sample_id", "server_id", "counter_name", "ts", "counter_value",
                     F.col("_prev_mean").alias("baseline_mean"), F.col("_prev_std").alias("baseline_std"),
                     "zscore"))
+
+
+# Sketches of this size hold under 2,000 values and rank them to within 0.5 % (at 99 % confidence).
+SKETCH_K = 600
+SPAN_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def counter_summaries(counters: DataFrame) -> DataFrame:
+    """One small row per gauge counter and day: exact count, extremes and sum, and a quantile sketch.
+
+    Sketches merge, so any run of days can be answered from these rows alone.
+    """
+    c = (counters.filter((F.col("counter_kind") == "gauge") & F.col("counter_value").isNotNull())
+         .dropDuplicates(["sample_id"]))
+    return c.groupBy("server_id", "counter_name", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("counter_value").alias("min_value"), F.max("counter_value").alias("max_value"),
+        F.sum("counter_value").alias("total"), F.kll_sketch_agg_bigint("counter_value", SKETCH_K).alias("sketch"))
+
+
+def span_percentiles(summaries: DataFrame, spans: DataFrame) -> DataFrame:
+    """Count, extremes, mean and percentiles of every counter over ``spans`` (span, from_day, to_day).
+
+    Reads daily summaries only.  Spans are few; each takes the days it covers.
+    """
+    s = (summaries.join(F.broadcast(spans), F.col("day").between(F.col("from_day"), F.col("to_day")))
+         .groupBy("server_id", "counter_name", "span", "from_day", "to_day").agg(
+             F.sum("samples").alias("samples"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+             F.sum("total").alias("total"), F.kll_merge_agg_bigint("sketch", SKETCH_K).alias("sketch")))
+    return s.select("server_id", "counter_name", "span", "from_day", "to_day", "samples", "min_value", "max_value",
+                    (F.col("total") / F.col("samples")).alias("mean_value"),
+                    *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in SPAN_PERCENTILES.items()])

@@ -22,6 +22,7 @@ from fleetlens.functions.common import name_key
 from fleetlens.operators import backups as bk
 from fleetlens.operators import consolidate as cs
 from fleetlens.operators import inventory as inv
+from fleetlens.operators import metrics as mt
 from fleetlens.operators import registry as rg
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table
@@ -162,6 +163,23 @@ def ingest_repl_commands(spark: SparkSession, data_dir: str, store: str | None =
     return _read_partitioned(spark, f"{store}/repl_commands", COMMAND_TABLE).select(*COMMAND_TABLE.names)
 
 
+def store_counter_summaries(spark: SparkSession, counters: DataFrame, store: str) -> None:
+    """Summarise all samples of some days; days that are stored already are replaced."""
+    sinks.replace_partitions(mt.counter_summaries(counters), f"{store}/counter_summaries", ["day"])
+
+
+def counter_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Percentiles of every gauge counter per week and over all days, from stored daily summaries."""
+    store = _store(spark, store, "counter_history")
+    store_counter_summaries(spark, read_table(spark, data_dir, "perf_counters"), store)
+    summaries = spark.read.parquet(f"{store}/counter_summaries")
+    days = summaries.select("day").distinct()
+    monday = F.date_trunc("WEEK", "day").cast("date")
+    weeks = days.select(F.lit("week").alias("span"), monday.alias("from_day"), F.date_add(monday, 6).alias("to_day")).distinct()
+    every = days.agg(F.min("day").alias("from_day"), F.max("day").alias("to_day")).select(F.lit("all").alias("span"), "from_day", "to_day")
+    return mt.span_percentiles(summaries, weeks.unionByName(every))
+
+
 # ------------------------------------------------------- collection state
 
 class ConflictingRows(ValueError):

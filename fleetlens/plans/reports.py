@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.common import ts_lit
 from fleetlens.operators import backups as bk
+from fleetlens.operators import blocking as bl
 from fleetlens.operators import events as ev
 from fleetlens.operators import fleet as fl
 from fleetlens.operators import incidents as ic
@@ -21,7 +22,9 @@ from fleetlens.operators import links as lk
 from fleetlens.operators import metrics as mt
 from fleetlens.operators import models as md
 from fleetlens.operators import registry as rg
+from fleetlens.operators import renames as rn
 from fleetlens.operators import replication as rp
+from fleetlens.operators import shifts as sh
 from fleetlens.session import shared_dir
 from fleetlens.sources.tables import read_table, scan_table
 
@@ -133,6 +136,10 @@ def backup_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.backup_duration_outliers(bk.backup_durations(_t(spark, data_dir, "backups")))
 
 
+def backup_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.backup_concurrency(_t(spark, data_dir, "backups"))
+
+
 # --------------------------------------------------------------- inventory
 
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +211,12 @@ def blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.blocking_chains(parse_events(spark, data_dir))
 
 
+def blocking_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = {"duration_us": "bigint", "blocked_spid": "int", "blocking_spid": "int"}
+    return bl.blocking_roots(ev.parse_events(_t(spark, data_dir, "xevents"), fields,
+                                             columns=["server_id", "ts", "event_name", *fields, "is_malformed"]))
+
+
 def deadlock_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.deadlock_victims(_t(spark, data_dir, "xevents"))
 
@@ -256,6 +269,10 @@ def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.metric_anomalies(mt.gauges(_t(spark, data_dir, "perf_counters")))
 
 
+def load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sh.load_shifts(_t(spark, data_dir, "server_load"))
+
+
 # ------------------------------------------------------------- replication
 
 def replication_lag(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
@@ -284,6 +301,18 @@ def replication_update_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.replication_update_plan(cols, rp.schema_drift(cols))
 
 
+def column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rn.column_renames(_t(spark, data_dir, "repl_columns"))
+
+
+def command_arrivals(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return rp.command_arrivals(_t(spark, data_dir, "repl_commands"), _t(spark, data_dir, "repl_tracers"), as_of)
+
+
+def subscriber_staleness(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return rp.subscriber_staleness(_t(spark, data_dir, "repl_tracers"), as_of, MAX_REPLICATION_LAG_S)
+
+
 # ------------------------------------------------------------------- fleet
 
 def fleet_health_scorecard(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -325,6 +354,11 @@ def incident_context(spark: SparkSession, data_dir: str, hours: int = 24) -> Dat
                                _t(spark, data_dir, "backups"), hours)
 
 
+def incident_precursors(spark: SparkSession, data_dir: str, opened_from: str = "2026-12-19 00:00:00") -> DataFrame:
+    parsed = ev.parse_events(_t(spark, data_dir, "xevents"), {}, columns=["server_id", "ts", "event_name", "is_malformed"])
+    return ic.incident_precursors(_t(spark, data_dir, "incidents"), ic.signals(parsed, _t(spark, data_dir, "server_load")), opened_from)
+
+
 def daily_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.daily_fleet_report(describe_servers(spark, data_dir), _t(spark, data_dir, "xevents"),
                                  parse_events(spark, data_dir), _t(spark, data_dir, "backups"),

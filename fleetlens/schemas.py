@@ -64,6 +64,9 @@ INCIDENTS = _struct(
 SERVER_LOAD = _struct(
     ("server_id", _L), ("hour_start", _TS), ("cpu_percent", _I), ("batch_per_s", _L), ("reads_per_s", _L),
 )
+REPL_TRACERS = _struct(
+    ("tracer_id", _L), ("server_id", _L), ("job_name", _S), ("posted_at", _TS), ("latency_s", _L),
+)
 
 TABLES = {
     "purposes": PURPOSES,
@@ -79,6 +82,7 @@ TABLES = {
     "repl_columns": REPL_COLUMNS,
     "incidents": INCIDENTS,
     "server_load": SERVER_LOAD,
+    "repl_tracers": REPL_TRACERS,
 }
 
 # The six columns the registry restore writes for servers.

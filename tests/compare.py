@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["purposes", "environments", "servers", "links", "link_options", "database_snapshots",
           "backups", "xevents", "perf_counters", "repl_commands", "repl_columns",
-          "incidents", "server_load"]
+          "incidents", "server_load", "repl_tracers"]
 
 
 def data_dir(sf: str) -> str:
