@@ -1,4 +1,4 @@
-"""Workload grouping, forecasts and risk scores built on the monitoring data.
+"""Workload grouping and forecasts built on the monitoring data.
 
 Feature tables are aggregated with Spark SQL (one row per statement shape or
 per server), then Spark ML fits the model on the executors: k-means for
@@ -155,30 +155,3 @@ def replication_lag_forecast(commands: DataFrame, as_of, horizon_hours: float =
     return g.select("server_id", "job_name", "pending_count", "commit_rate_per_h", "delivery_rate_per_h",
                     lag_now.alias("lag_s"), hours_to_drain.alias("hours_to_drain"),
                     predicted.alias("predicted_lag_s"), (predicted > F.lit(max_lag_s)).alias("will_be_late"))
-
-
-RISK_WEIGHTS = {"backup": 30.0, "errors": 25.0, "restarts": 15.0, "replication": 20.0, "cpu": 10.0}
-
-
-def server_risk_score(scorecard: DataFrame) -> DataFrame:
-    """A 0-100 incident-risk score per server from its health row.
-
-    Each factor is scaled to 0..1 (share of databases without a recent full
-    backup, errors and restarts saturating at 10 and 3, late jobs at 1, CPU
-    above 50% scaled to 100%) and weighted; ``top_factor`` names the largest
-    contribution.
-    """
-    parts = {
-        "backup": F.when(F.col("databases") > 0, F.col("overdue_or_never") / F.col("databases")).otherwise(F.lit(0.0)),
-        "errors": F.least(F.col("errors_7d") / F.lit(10.0), F.lit(1.0)),
-        "restarts": F.least(F.col("restarts") / F.lit(3.0), F.lit(1.0)),
-        "replication": F.least(F.col("late_jobs").cast("double"), F.lit(1.0)),
-        "cpu": F.greatest(F.least((F.coalesce(F.col("cpu_mean_24h"), F.lit(0.0)) - 50.0) / 50.0, F.lit(1.0)), F.lit(0.0)),
-    }
-    contrib = {name: (expr * F.lit(RISK_WEIGHTS[name])) for name, expr in parts.items()}
-    scored = scorecard.select("server_id", *[c.alias("c_" + n) for n, c in contrib.items()])
-    total = sum(F.col("c_" + n) for n in contrib)
-    ranked = F.array(*[F.struct(F.col("c_" + n).alias("v"), F.lit(n).alias("name")) for n in contrib])
-    top = F.when(total > 0, F.array_max(ranked)["name"])
-    return scored.select("server_id", F.round(total, 3).alias("risk_score"), top.alias("top_factor"),
-                         *[F.col("c_" + n).alias(n + "_points") for n in contrib])

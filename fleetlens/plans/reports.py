@@ -24,6 +24,7 @@ from fleetlens.operators import models as md
 from fleetlens.operators import registry as rg
 from fleetlens.operators import renames as rn
 from fleetlens.operators import replication as rp
+from fleetlens.operators import risk as rk
 from fleetlens.operators import shifts as sh
 from fleetlens.session import shared_dir
 from fleetlens.sources.tables import read_table, scan_table
@@ -402,6 +403,16 @@ def replication_lag_forecast(spark: SparkSession, data_dir: str, as_of: str = AS
                                        max_lag_s=MAX_REPLICATION_LAG_S)
 
 
+def _risk_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    parsed = ev.parse_events(_t(spark, data_dir, "xevents"), {}, columns=["server_id", "event_name", "is_malformed"])
+    return rg.select_targets(_t(spark, data_dir, "servers")), _t(spark, data_dir, "incidents"), parsed
+
+
 def server_risk_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Incident-risk score per active server from its health scorecard."""
-    return md.server_risk_score(fleet_health_scorecard(spark, data_dir, as_of))
+    """Risk of an incident in the coming week for every active server, learned from past incidents."""
+    return rk.server_risk_score(*_risk_inputs(spark, data_dir), as_of)
+
+
+def incident_risk_backtest(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Precision and recall of the incident risk over the last two weeks, next to naming last week's servers again."""
+    return rk.risk_backtest(*_risk_inputs(spark, data_dir), as_of)

@@ -1,11 +1,13 @@
 """Grouping, forecasts and scores on rows built by the tests, with known answers."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import models as md
+from fleetlens.operators import risk
 
 T0 = dt.datetime(2026, 12, 1)
 
@@ -69,12 +71,38 @@ def test_lag_forecast_flags_a_stalled_job_only(spark):
     assert out["healthy"].pending_count == 0 and out["stalled"].pending_count == 36
 
 
-def test_risk_score_weights(spark):
-    card = spark.createDataFrame(
-        [(1, 4, 2, 5, 75.0, 3, 1), (2, 4, 0, 0, None, 0, 0)],
-        "server_id long, databases long, overdue_or_never long, errors_7d long, cpu_mean_24h double, "
-        "restarts long, late_jobs long")
-    out = {r.server_id: r for r in md.server_risk_score(card).collect()}
-    assert out[1].risk_score == 15.0 + 12.5 + 15.0 + 20.0 + 5.0
-    assert out[1].top_factor == "replication"
-    assert out[2].risk_score == 0.0 and out[2].top_factor is None
+def test_risk_is_learned_from_earlier_weeks(spark):
+    # Made up: servers below 10 have an incident whenever they raised errors the week before.
+    as_of, rng = dt.datetime(2027, 1, 1), random.Random(4)
+    tickets, events, number = [], [], 0
+    for week in range(13):
+        end = as_of - dt.timedelta(days=7 * week)
+        for s in range(60):
+            if s < 10 and rng.random() < 0.5:
+                number += 1
+                events.append((s, end - dt.timedelta(days=2), "error_raised", False))
+                if week:
+                    tickets.append((number, s, end + dt.timedelta(days=3)))
+            elif s >= 10 and rng.random() < 0.04:
+                number += 1
+                tickets.append((number, s, end - dt.timedelta(days=1)))
+    servers = spark.range(60).select(F.col("id").alias("server_id"))
+    incidents = spark.createDataFrame(tickets, "incident_id long, server_id long, opened_at timestamp_ntz")
+    parsed = spark.createDataFrame(events, "server_id long, received_at timestamp_ntz, event_name string, is_malformed boolean")
+    got = {r.method: r for r in risk.risk_backtest(servers, incidents, parsed, as_of).collect()}
+    learned, again = got["learned"], got["same as last week"]
+    assert learned.alerts == again.alerts and learned.precision > again.precision + 0.2 and learned.recall > again.recall
+    now = risk.server_risk_score(servers, incidents, parsed, as_of).orderBy("rank").collect()
+    warned = {s for s, at, *_ in events if at > as_of - dt.timedelta(days=7)}
+    assert len(now) == 60 and {r.server_id for r in now[:len(warned)]} == warned
+    quiet = risk.server_risk_score(servers, incidents.limit(0), parsed.limit(0), as_of).collect()
+    assert len(quiet) == 60 and all(r.risk is None for r in quiet)
+
+
+def test_what_arrives_later_does_not_count(spark):
+    as_of = dt.datetime(2027, 1, 1)
+    incidents = spark.createDataFrame([(1, 1, as_of - dt.timedelta(days=7)), (2, 1, as_of)], "incident_id long, server_id long, opened_at timestamp_ntz")
+    parsed = spark.createDataFrame([(1, as_of + dt.timedelta(hours=1), "attention", False), (1, as_of - dt.timedelta(hours=1), "attention", False)],
+                                   "server_id long, received_at timestamp_ntz, event_name string, is_malformed boolean")
+    got = {r.week: (r.incidents, r.attentions) for r in risk.weekly_signals(incidents, parsed, as_of).collect()}
+    assert got == {0: (1, 1)}
