@@ -7,29 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.common import micros_between
-from fleetlens.operators.events import parse_events
+from fleetlens.operators.events import first_deliveries, parse_events
 from fleetlens.session import new_run_dir
 from fleetlens.sinks import append_partitions, path_exists
-from fleetlens.sources.streams import stream_table
+from fleetlens.sources.streams import MAX_BATCH_BYTES, stream_table
 from fleetlens.streaming.common import append_parquet, event_time, run_available
 
 
-def stream_event_summary(xevents_stream: DataFrame, bucket: str = "1 hour", delay: str = "1 hour",
-                         max_future_s: int = 300) -> DataFrame:
-    """Event counts and durations per bucket, server and event name, as a stream.
+KEPT_EVENT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("server_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("event_name", T.StringType()), T.StructField("duration_us", T.LongType()),
+])
+
+
+def kept_events(batch: DataFrame, max_future_s: int = 300) -> DataFrame:
+    """What counts of one batch of raw events: the earliest received good row of every ``event_id``.
 
     Rows whose server clock runs more than ``max_future_s`` ahead of the
-    collector are dropped before the watermark, so one fast clock cannot make
-    the rest of the fleet late.  Redeliveries are removed within the
-    watermark; a redelivery arriving after that has an event time behind the
-    watermark and is dropped by the aggregation, so it is never counted twice.
-    Buckets are emitted once, when the watermark passes their end.
+    collector are dropped first, so one fast clock cannot make the rest of the
+    fleet late.
     """
-    parsed = parse_events(xevents_stream, dedupe=False)
-    ok = parsed.filter(~F.col("is_malformed")
-                       & (micros_between("received_at", "ts") <= F.lit(max_future_s * 1_000_000)))
-    timed = (ok.withColumn("_t", event_time("ts")).withWatermark("_t", delay)
-             .dropDuplicatesWithinWatermark(["event_id"]))
+    parsed = parse_events(batch, {"duration_us": "bigint"}, dedupe=False).filter(
+        ~F.col("is_malformed") & (micros_between("received_at", "ts") <= F.lit(max_future_s * 1_000_000)))
+    return first_deliveries(parsed.select("received_at", *KEPT_EVENT_SCHEMA.names)).select(*KEPT_EVENT_SCHEMA.names)
+
+
+def stream_event_summary(kept: DataFrame, bucket: str = "1 hour", delay: str = "1 hour") -> DataFrame:
+    """Event counts and durations per bucket, server and event name, as a stream.
+
+    ``kept`` has an ``event_id`` once per batch.  An id that came in an earlier
+    batch does not count again, however long ago that was, so the state holds
+    every id.  Buckets are emitted once, when the watermark passes their end.
+    """
+    timed = kept.withColumn("_t", event_time("ts")).withWatermark("_t", delay).dropDuplicates(["event_id"])
     agg = (timed.groupBy(F.window("_t", bucket).alias("_w"), "server_id", "event_name")
            .agg(F.count(F.lit(1)).alias("event_count"), F.sum("duration_us").alias("total_duration_us"),
                 F.max("duration_us").alias("max_duration_us")))
@@ -37,12 +47,23 @@ def stream_event_summary(xevents_stream: DataFrame, bucket: str = "1 hour", dela
                       "event_count", "total_duration_us", "max_duration_us")
 
 
-def run_stream_event_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Run the event summary over the available feed and return the finalised buckets."""
+def run_stream_event_summary(spark: SparkSession, data_dir: str, store: str | None = None,
+                             max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Run the event summary over the available feed and return the finalised buckets.
+
+    A stream keeps any row of a batch for an id, not the earliest.  So every
+    batch of the feed is reduced to what counts first, and then summarised as one
+    batch of a second stream.  A batch that is run again after a stop brings only
+    ids that the second stream has seen or still needs.
+    """
     store = store or new_run_dir(spark, "stream_event_summary")
-    q = append_parquet(stream_event_summary(stream_table(spark, data_dir, "xevents")),
-                       f"{store}/event_summary", f"{store}/_checkpoints/event_summary")
-    run_available(q)
+
+    def summarise(batch: DataFrame, number: int) -> None:
+        kept_events(batch).write.mode("overwrite").parquet(f"{store}/kept/batch-{number:09d}")
+        kept = spark.readStream.schema(KEPT_EVENT_SCHEMA).parquet(f"{store}/kept/*")
+        run_available(append_parquet(stream_event_summary(kept), f"{store}/event_summary", f"{store}/_checkpoints/event_summary"))
+    run_available(stream_table(spark, data_dir, "xevents", max_bytes).writeStream.foreachBatch(summarise)
+                  .option("checkpointLocation", f"{store}/_checkpoints/kept").trigger(availableNow=True).start())
     return spark.read.schema(EVENT_SUMMARY_SCHEMA).parquet(f"{store}/event_summary")
 
 
