@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ERROR_SHARE = 0.06
-# Items shorter than this say too little to tell a leak from common phrases.
+# Shorter items must occur unchanged, as whole words; a small change would make another common phrase of them.
 MIN_CHARS = 40
+# One or two words are no leak.
+MIN_WORDS = 3
 # Items are sent to the executors in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
 
@@ -58,7 +60,7 @@ class ItemIndex:
     """Pieces of a block of benchmark items."""
 
     def __init__(self, items: list[tuple], max_error_share: float):
-        self.items = [(i, t, int(len(t) * max_error_share)) for i, t in items]
+        self.items = [(i, t, int(len(t) * max_error_share) if len(t) >= MIN_CHARS else 0) for i, t in items]
 
     def __getstate__(self):
         return {"items": self.items}
@@ -88,6 +90,8 @@ class ItemIndex:
                 start = last + 1 - piece_end                      # where the item would begin
                 if abs(start - checked.get(n, -1 << 60)) <= budget // 2:
                     continue                                       # its window was checked with room to spare
+                if len(item) < MIN_CHARS and (text[start - 1:start].isalnum() or text[last + 1:last + 2].isalnum()):
+                    continue
                 checked[n] = start
                 a = max(0, start - 2 * budget)
                 distance, end = myers(item, text[a:start + len(item) + 2 * budget])
@@ -102,15 +106,16 @@ def leaked_items(text, benchmark: DataFrame, item_id: str = "item_id", item_text
 
     An array of (item_id, distance, end): the edit distance at the item's best
     place and where that ends, both in characters of the text in lower case
-    with single spaces.  Items under ``MIN_CHARS`` characters are left out, as
-    are null ones; a null or empty text holds none.  A benchmark of any size is
+    with single spaces.  Items under ``MIN_CHARS`` characters must occur unchanged
+    and as whole words.  Those under ``MIN_WORDS`` words are left out, as are null
+    ones; a null or empty text holds none.  A benchmark of any size is
     worked off in blocks, each sent to the executors on its own.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t")).dropna(subset=["t"])
     blocks, block, size = [], [], 0
     for row in items.distinct().orderBy("i", "t").toLocalIterator():
-        if len(t := plain(row.t)) < MIN_CHARS:
+        if (t := plain(row.t)).count(" ") < MIN_WORDS - 1:
             continue
         block.append((row.i, t))
         size += len(t)
