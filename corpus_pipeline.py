@@ -29,13 +29,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id cannot be told
-    apart and all stay.
+    Rows are told apart by id and text, so different texts under one id, or
+    without any, stay.  Of repeated rows one stays.
     """
-    first = (simhash.near_duplicates(docs.filter("doc_id is not null")).filter("doc_id = component_id")
-             .select("doc_id").distinct())
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter("doc_id is null")))
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("_row", row)
+    first = (simhash.near_duplicates(marked.select("_row", "text"), "_row").filter("_row = component_id")
+             .select("_row").distinct())
+    return marked.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
