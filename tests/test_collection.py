@@ -61,6 +61,13 @@ def test_failed_links_leave_no_rows_and_are_retried(spark, scratch):
     assert {r.server_id for r in rows.filter("name = 'again'").collect()} == {1, 2}
 
 
+def test_links_with_like_names_keep_rows_of_their_own(spark, scratch):
+    names = ["h.Sales DB", "h.Sales_DB", "h.sales-db"]
+    like = spark.createDataFrame(list(enumerate(names)), "server_id long, link_name string")
+    rows, _ = collect_fleet(spark, like, lambda link: [{"name": link["link_name"]}], f"{scratch}/like", WHEN, COLUMNS)
+    assert sorted((r.link_name, r.name) for r in rows.collect()) == sorted(zip(names, names))
+
+
 def test_no_links(spark, scratch):
     rows, status = collect_fleet(spark, links(spark, 0), lambda link: [], f"{scratch}/none", WHEN, COLUMNS)
     assert rows.count() == status.count() == 0 and rows.columns == ["name", "size", "server_id", "link_name", "collected_at"]

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetlens.functions.events import statement_shape
-from fleetlens.operators import collect, registry
+from fleetlens.operators import registry
 from fleetlens.operators.models import replication_lag_forecast
 from fleetlens.plans import jobs, reports
 
@@ -54,9 +54,6 @@ def test_a_steady_job_is_not_forecast_late(spark):
     assert not row.will_be_late and row.predicted_lag_s < 120
 
 
-def test_links_with_like_names_have_folders_of_their_own():
-    assert len({collect._safe_name(n) for n in ("h.Sales DB", "h.Sales_DB", "h.sales db")}) == 2
-
 
 def test_no_ids_select_the_active_servers(spark, data_root):
     servers = spark.read.parquet(f"{data_root}/sf0.001/servers.parquet")
