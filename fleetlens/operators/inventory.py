@@ -105,6 +105,30 @@ def database_attribute_history(snapshots: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_attribute_history(history: DataFrame | None, run: DataFrame) -> DataFrame:
+    """Attribute history with the snapshots of one more run, which may be older than others.
+
+    ``seen_at`` lists when each period's state was seen.  Only periods that the
+    run falls into are taken apart; then neighbours of equal state are joined.
+    """
+    keys = ["server_id", "database_name"]
+    attrs = ["state", "recovery_model", "compat_level"]
+    parts = run.select(*keys, F.array("snapshot_at").alias("seen_at"), *attrs).dropDuplicates()
+    if history is not None:
+        span = run.groupBy(*keys).agg(F.min("snapshot_at").alias("_first"), F.max("snapshot_at").alias("_last"))
+        cut = (F.array_max("seen_at") >= F.col("_first")) & (F.array_min("seen_at") <= F.col("_last"))
+        parts = parts.unionByName(history.join(span, keys, "left").select(*keys, F.explode(
+            F.when(cut, F.transform("seen_at", lambda t: F.array(t))).otherwise(F.array("seen_at"))).alias("seen_at"), *attrs))
+    w = Window.partitionBy(*keys).orderBy("seen_at")
+    state = F.struct(*attrs)
+    periods = (parts.withColumn("_new", ~state.eqNullSafe(F.lag(state).over(w)))
+               .withColumn("_period", F.count_if("_new").over(w)).groupBy(*keys, "_period", *attrs)
+               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_at")))).alias("seen_at"))
+               .withColumn("valid_from", F.get("seen_at", F.lit(0))))
+    after = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return periods.select(*keys, "valid_from", after.alias("valid_to"), *attrs, after.isNull().alias("is_current"), "seen_at")
+
+
 def database_growth(snapshots: DataFrame, origin: str = ORIGIN) -> DataFrame:
     """Least-squares growth rate in MB per day of each database."""
     s = snapshots.dropDuplicates().filter(F.col("size_mb").isNotNull()).withColumn(

@@ -11,6 +11,7 @@ The returned DataFrame is read back from what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas, sinks
-from fleetlens.functions.common import name_key
+from fleetlens.functions.common import name_key, ts_lit
 from fleetlens.operators import backups as bk
 from fleetlens.operators import consolidate as cs
 from fleetlens.operators import inventory as inv
@@ -122,8 +123,8 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, path: str, schema
         merged = combined.groupBy(key).agg(F.max(F.struct(prefer, *rest)).alias("_r")).select(key, "_r.*")
     else:
         merged = combined.dropDuplicates([key] if key else None)
-    staged = _stage(spark, merged.select(*schema.names), store or path + "_work", "merge")
-    sinks.replace_partitions(staged, path, [part_col])
+    with sinks.staged(merged.select(*schema.names), store or path + "_work") as rows:
+        sinks.replace_partitions(rows, path, [part_col])
 
 
 def ingest_perf_counters(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -227,48 +228,28 @@ def refresh_servers(spark: SparkSession, table_dir: str, fresh: DataFrame, loade
 
 
 def database_attribute_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stored attribute history of every database: all earlier runs, then the latest one merged into it."""
+    """Stored attribute history of every database, from all weekly inventory runs merged one after another."""
     table = f"{_store(spark, store, 'database_attribute_history')}/history"
     snapshots = read_table(spark, data_dir, "database_snapshots")
-    is_latest = F.col("snapshot_at").eqNullSafe(F.lit(snapshots.agg(F.max("snapshot_at")).first()[0]))
-    merge_attribute_history(spark, table, snapshots.filter(~is_latest))
-    return merge_attribute_history(spark, table, snapshots.filter(is_latest))
+    monday = F.date_trunc("week", "snapshot_at").cast("timestamp_ntz")
+    weeks = [r[0] for r in snapshots.select(monday.alias("week")).distinct().orderBy("week").collect()]
+    for week in weeks or [dt.datetime(1970, 1, 1)]:
+        history = merge_attribute_history(spark, table, snapshots.filter(
+            (F.col("snapshot_at") >= ts_lit(week)) & (F.col("snapshot_at") < ts_lit(week + dt.timedelta(days=7)))))
+    return history
 
 
 def merge_attribute_history(spark: SparkSession, table_dir: str, run: DataFrame) -> DataFrame:
-    """Merge one inventory run into a stored attribute history.
+    """Merge one inventory run into a stored attribute history; returns the history.
 
-    A database whose state, recovery model or compatibility level changed
-    gets its current period closed and a new one opened; a database seen for
-    the first time opens its first period.  A rerun of the same run changes
-    nothing.  Written as a new version of the versioned table.
+    Runs may come late or again: the history depends only on the set of runs
+    merged.  Written as a new version of the versioned table, which also
+    stores when each state was seen.
     """
-    keys = ["server_id", "database_name"]
-    attrs = ["state", "recovery_model", "compat_level"]
-    r = run.dropDuplicates().select(*keys, "snapshot_at", *attrs)
     current_path = sinks.latest_version_path(spark, table_dir)
-    if current_path is None:
-        new_hist = inv.database_attribute_history(r)
-    else:
-        hist = spark.read.parquet(current_path)
-        open_rows = hist.filter("is_current")
-        j = r.alias("r").join(open_rows.alias("h"), keys, "left")
-        same = F.struct(*[F.col("r." + a) for a in attrs]).eqNullSafe(F.struct(*[F.col("h." + a) for a in attrs]))
-        newer = F.col("h.valid_from").isNull() | (F.col("r.snapshot_at") > F.col("h.valid_from"))
-        changed = j.filter(newer & (F.col("h.valid_from").isNull() | ~same)).select(
-            *keys, F.col("r.snapshot_at").alias("_at"), *[F.col("r." + a).alias(a) for a in attrs],
-            F.col("h.valid_from").alias("_old_from"))
-        closes = changed.filter(F.col("_old_from").isNotNull()).select(*keys, "_old_from", "_at")
-        closed = (hist.join(closes, (hist.server_id == closes.server_id) & (hist.database_name == closes.database_name)
-                            & (hist.valid_from == closes._old_from) & hist.is_current, "left")
-                  .select(*[hist[c] for c in keys], "valid_from",
-                          F.coalesce(F.col("_at"), hist.valid_to).alias("valid_to"),
-                          *[hist[a] for a in attrs]))
-        opened = changed.select(*keys, F.col("_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), *attrs)
-        new_hist = closed.unionByName(opened).withColumn("is_current", F.col("valid_to").isNull())
-    path = sinks.write_new_version(spark, new_hist.select(
-        *keys, "valid_from", "valid_to", *attrs, "is_current"), table_dir)
-    return spark.read.parquet(path)
+    history = spark.read.parquet(current_path) if current_path else None
+    path = sinks.write_new_version(spark, inv.merge_attribute_history(history, run), table_dir)
+    return spark.read.parquet(path).drop("seen_at")
 
 
 # ---------------------------------------------------------------- registry

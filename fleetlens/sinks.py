@@ -10,6 +10,8 @@ partitions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +94,21 @@ def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
     _by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, store: str) -> Iterator[DataFrame]:
+    """``df`` read back from a new folder under ``store``, which is removed at the end of the block.
+
+    Later writes cannot change it, and it is worked out once however often it is used.
+    """
+    spark, path = df.sparkSession, f"{store}/_staging/{new_token()}"
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, p, _ = _jvm_fs(spark, path)
+        fs.delete(p, True)
+
+
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
 

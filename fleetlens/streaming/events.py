@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.common import micros_between
 from fleetlens.operators.events import first_deliveries, parse_events
 from fleetlens.session import new_run_dir
-from fleetlens.sinks import append_partitions, path_exists
+from fleetlens.sinks import append_partitions, path_exists, staged
 from fleetlens.sources.streams import MAX_BATCH_BYTES, stream_table
 from fleetlens.streaming.common import append_parquet, event_time, run_available
 
@@ -80,29 +80,22 @@ INGESTED_EVENT_COLUMNS = ["event_id", "server_id", "session_name", "event_name",
 def ingest_event_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
     """Parse one micro-batch of raw events into the event table and quarantine.
 
-    Within the batch each event keeps its earliest delivery.  Events already
-    stored are skipped with an anti join restricted to the event dates the
-    batch touches (a redelivery has the same ``ts``, so the same date), which
-    also makes a replayed batch after a restart a no-op.
+    Within the batch each event keeps its earliest delivery.  Ids that either
+    table has are skipped, whatever their date, which also makes a replayed
+    batch after a restart a no-op.  Payloads are parsed once; only those that
+    cannot be parsed are carried along.
     """
-    batch = batch.persist()
-    parsed = parse_events(batch).withColumn("event_date", F.to_date("ts"))
+    parsed = (parse_events(batch.withColumn("_raw", F.col("payload")), {"duration_us": "bigint", "database_name": "string"}, dedupe=False)
+              .withColumn("payload", F.when(F.col("is_malformed"), F.col("_raw"))).drop("_raw"))
     events_path, bad_path = f"{store}/xevents", f"{store}/quarantine"
-    good = parsed.filter(~F.col("is_malformed")).select(*INGESTED_EVENT_COLUMNS)
-    bad = batch.join(parsed.filter("is_malformed").select("event_id", "received_at"),
-                     ["event_id", "received_at"], "left_semi").dropDuplicates(["event_id"])
-    bad = bad.withColumn("reason", F.lit("malformed_payload"))
-    if path_exists(spark, events_path):
-        dates = good.select("event_date").distinct()
-        stored = (spark.read.schema(INGESTED_EVENT_SCHEMA).parquet(events_path)
-                  .join(dates, "event_date", "left_semi").select("event_id"))
-        good = good.join(stored, "event_id", "left_anti")
-    if path_exists(spark, bad_path):
-        seen = spark.read.parquet(bad_path).select("event_id")
-        bad = bad.join(seen, "event_id", "left_anti")
-    bad.write.mode("append").parquet(bad_path)
-    append_partitions(good, events_path, ["event_date"])
-    batch.unpersist()
+    new = first_deliveries(parsed).withColumn("event_date", F.to_date("ts"))
+    for path in (events_path, bad_path):
+        if path_exists(spark, path):
+            new = new.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
+    with staged(new, store) as rows:
+        (rows.filter("is_malformed").select(*batch.columns, F.lit("malformed_payload").alias("reason"))
+         .write.mode("append").parquet(bad_path))
+        append_partitions(rows.filter("not is_malformed").select(*INGESTED_EVENT_COLUMNS), events_path, ["event_date"])
 
 
 INGESTED_EVENT_SCHEMA = T.StructType([

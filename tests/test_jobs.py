@@ -11,6 +11,7 @@ from fleetlens.operators import inventory as inv
 from fleetlens.plans import jobs, nightly
 from fleetlens.plans.reference import reference_sql
 from fleetlens.sources.tables import read_table
+from fleetlens.streaming import events
 
 
 def test_counter_ingest_merges_late_rows_without_repeats(spark, data_root, scratch):
@@ -92,3 +93,33 @@ def test_consolidating_twice_merges_nothing_more(spark, data_root, scratch):
     twice = jobs.consolidate_registry(spark, f"{scratch}/once", f"{scratch}/twice")
     assert once.agg(F.max("merged_servers")).first()[0] > 1
     assert compare.diff(twice, once.withColumn("merged_servers", F.lit(1)).toPandas()) == []
+
+
+def test_attribute_history_does_not_depend_on_the_order_of_runs(spark, scratch):
+    # Made-up weekly states of three databases; C was dropped for a while.
+    states = {"A": "OOOROO", "B": "ORRRRO", "C": "OO--OR"}
+    day = dt.datetime(2026, 12, 1)
+    rows = [(day + dt.timedelta(weeks=i), 1, name, 10, s, "FULL", 150)
+            for name, runs in states.items() for i, s in enumerate(runs) if s != "-"]
+    want = inv.database_attribute_history(spark.createDataFrame(rows, schemas.DATABASE_SNAPSHOTS)).toPandas()
+    for week in (3, 0, 5, 3, 1, 4, 2, 0):
+        run = [r for r in rows if r[0] == day + dt.timedelta(weeks=week)]
+        out = jobs.merge_attribute_history(spark, scratch, spark.createDataFrame(run, schemas.DATABASE_SNAPSHOTS))
+    assert compare.diff(out, want) == []
+
+
+def test_merged_partitions_leave_no_staged_copies(spark, data_root, scratch):
+    jobs.ingest_backups(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert os.listdir(os.path.join(scratch, "_staging")) == []
+
+
+def test_an_event_id_is_stored_once_whatever_its_date(spark, scratch):
+    t = dt.datetime(2026, 12, 1)
+    good, bad = '<event name="rpc_done" timestamp="t"></event>', "<event"
+    batches = [[(1, t, good), (2, t, bad)], [(1, t + dt.timedelta(days=3), good), (2, t + dt.timedelta(days=3), good), (3, t, good)]]
+    for batch in batches:
+        events.ingest_event_batch(spark, spark.createDataFrame(
+            [(i, 1, "s", at, at, payload) for i, at, payload in batch], schemas.XEVENTS), scratch)
+    stored = spark.read.parquet(f"{scratch}/xevents").orderBy("event_id").collect()
+    assert [(r.event_id, r.ts) for r in stored] == [(1, t), (3, t)]
+    assert [(r.event_id, r.payload) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(2, bad)]
