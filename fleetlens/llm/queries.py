@@ -32,8 +32,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape counts and quality verdict of every document, trusting those labelled as good."""
-    trusted = _table(spark, data_dir, "labels").filter("quality = 1")
+    """Shape counts and quality verdict of every document, trusting those labelled as good and not as toxic."""
+    trusted = _table(spark, data_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
     return quality.judge_quality(_table(spark, data_dir, "documents"), trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 
