@@ -18,7 +18,7 @@ from fleetlens.session import configure, new_run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; a document without words fails them."""
-    trusted = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1")
+    trusted = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1 and coalesce(toxic, 0) = 0")
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     failed = (quality.judge_quality(keyed, trusted).filter(~F.col("kept"))
               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
