@@ -25,7 +25,6 @@ def collect_fleet(spark: SparkSession, links: DataFrame, read: LinkRead, staging
     All links are read by one Spark job, whose result is stored as a new
     version under ``staging_dir``.  Called again with the same folder, after a
     stop or to retry, it reads only links that no stored version has whole.
-    Only the list of links passes through the driver.
     """
     columns = T.StructType([f for f in schema.fields if f.name not in ORIGIN.names])
     every = T.StructType([*columns, *ORIGIN, *STATUS])
@@ -40,11 +39,12 @@ def collect_fleet(spark: SparkSession, links: DataFrame, read: LinkRead, staging
             out = stored.withColumn("version", file.cast("int"))
         return out
     done = attempts().filter("ok").select("link_name")
-    missing = [r.asDict() for r in links.join(done, "link_name", "left_anti").collect()]
-    if missing:
-        found = read_links(spark, missing, read, columns, collected_at)
-        # A file per link would be many small ones.
+    missing = links.join(done, "link_name", "left_anti").persist()
+    if n := sinks.count_rows(missing):
+        found = read_links(missing, n, read, columns, collected_at)
+        # A file per task would be many small ones.
         sinks.write_new_version(spark, found.hint("rebalance"), staging_dir)
+    missing.unpersist()
     stored = attempts()
     last = stored.filter("ok is not null").groupBy("link_name").agg(
         F.max_by(F.struct("server_id", *STATUS.names, "version"), "version").alias("_s"))

@@ -1,21 +1,20 @@
-"""One read on every link of a fleet as a single partitioned source.
+"""One read on every link of a fleet as a single partitioned read.
 
-Each input partition is a few links, so executors read the servers in parallel,
-a lost task reads only its own links again, and the plan does not grow with the
-fleet.  A link that fails contributes a status row instead of failing the read.
+The links are dealt out to the tasks, so executors read the servers in parallel,
+a lost task reads only its own links again, and neither the plan nor the
+driver's memory grows with the fleet.  A link that fails contributes a status
+row instead of failing the read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Runs on an executor: takes a link and returns its rows as mappings from column name to value.
@@ -28,82 +27,64 @@ STATUS = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("row_
 BATCH_ROWS = 10_000
 # Starting a task costs more than a small read.  Use 1 where reads are long.
 LINKS_PER_TASK = 8
-
-
-class FleetReader(DataSourceReader):
-    def __init__(self, source: FleetSource, links: list[Mapping]):
-        self.links = links
-        self.fetch, self.columns, self.collected_at = source.fetch, source.columns, source.collected_at
-        self.per_task = source.per_task
-
-    def __getstate__(self) -> dict:
-        # Each task gets a copy of the reader, but only its own links.
-        return {**self.__dict__, "links": None}
-
-    def partitions(self) -> list[InputPartition]:
-        n = self.per_task
-        # A source needs a partition even if there is nothing to read.
-        return [InputPartition(self.links[i:i + n]) for i in range(0, len(self.links), n)] or [InputPartition([])]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for link in partition.value:
-            yield from self.read_link(link)
-
-    def read_link(self, link: Mapping) -> Iterator[pa.RecordBatch]:
-        count, error = 0, None
-        names, types = self.columns.names, to_arrow_schema(T.StructType([*self.columns, *ORIGIN, *STATUS]))
-
-        def batch(rows: list[Mapping], **status) -> pa.RecordBatch:
-            same = {"server_id": link["server_id"], "link_name": link["link_name"], "collected_at": self.collected_at, **status}
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r.get(f.name) for r in rows] if f.name in names else [same.get(f.name)] * len(rows), f.type)
-                 for f in types], schema=types)
-        try:
-            rows = iter(self.fetch(link))
-            while part := list(islice(rows, BATCH_ROWS)):
-                yield batch(part)
-                count += len(part)
-        except Exception as exc:
-            # Only the kind of error: messages of a database can hold the login.
-            error = type(exc).__name__
-        yield batch([{}], ok=error is None, row_count=count if error is None else None, error=error)
-
-
-class FleetSource(DataSource):
-    """Base of the source that ``read_links`` registers; a subclass holds what to read."""
-    fetch: LinkRead
-    columns: T.StructType
-    collected_at: dt.datetime
-    per_task: int
-
-    @classmethod
-    def name(cls) -> str:
-        return "fleet_links"
-
-    def schema(self) -> T.StructType:
-        return T.StructType([*self.columns, *ORIGIN, *STATUS])
-
-    def reader(self, schema: T.StructType) -> DataSourceReader:
-        reader = FleetReader(self, json.loads(self.options["links"]))
-        self.options = {}                                   # the source is sent to each task as well
-        return reader
-
-
-def read_links(spark: SparkSession, links: list[Mapping], fetch: LinkRead, columns: T.StructType,
-               collected_at: dt.datetime, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+# A large fleet has more links in a task instead of ever more tasks.
+TASKS_PER_CORE = 32
+
+
+def _read_link(link: Mapping, fetch: LinkRead, columns: T.StructType, types: pa.Schema,
+               collected_at: dt.datetime) -> Iterator[pa.RecordBatch]:
+    """The rows of one link, then its status row."""
+    count, error = 0, None
+
+    def batch(rows: list[Mapping], **status) -> pa.RecordBatch:
+        same = {"server_id": link["server_id"], "link_name": link["link_name"], "collected_at": collected_at, **status}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r.get(f.name) for r in rows] if f.name in columns.names else [same.get(f.name)] * len(rows), f.type)
+             for f in types], schema=types)
+    try:
+        rows = iter(fetch(link))
+        while part := list(islice(rows, BATCH_ROWS)):
+            yield batch(part)
+            count += len(part)
+    except Exception as exc:
+        # Only the kind of error: messages of a database can hold the login.
+        error = type(exc).__name__
+    yield batch([{}], ok=error is None, row_count=count if error is None else None, error=error)
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``BATCH_ROWS``, as each batch has a cost of its own."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= BATCH_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def read_links(links: DataFrame, n_links: int, fetch: LinkRead, columns: T.StructType, collected_at: dt.datetime,
+               links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Rows of every link, tagged with their origin, and one status row per link.
 
-    ``links`` are mappings with ``server_id``, ``link_name`` and whatever
-    ``fetch`` needs, as numbers and texts.  A column that a server lacks is NULL; others than
-    ``columns`` are left out.  A value of a wrong type fails its link.  Rows
-    read before a link failed are in the result as well.
+    ``links`` holds ``server_id``, ``link_name`` and whatever ``fetch`` needs;
+    ``n_links``, their number, only decides on the number of tasks.  A column
+    that a server lacks is NULL; others than ``columns`` are left out.  A value
+    of a wrong type fails its link.  Rows read before a link failed are in the
+    result as well.
     """
     columns = T.StructType([f for f in columns if f.name not in ORIGIN.names])
-    source = type("LinkedFleet", (FleetSource,), {
-        "fetch": staticmethod(fetch), "columns": columns, "collected_at": collected_at,
-        "per_task": links_per_task})
-    spark.dataSource.register(source)
-    return spark.read.format(source.name()).option("links", json.dumps(links, default=str)).load()
+    schema = T.StructType([*columns, *ORIGIN, *STATUS])
+    types = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _joined(part for batch in batches for link in batch.to_pylist()
+                       for part in _read_link(link, fetch, columns, types, collected_at))
+    most = TASKS_PER_CORE * links.sparkSession.sparkContext.defaultParallelism
+    tasks = min(-(-n_links // links_per_task), most)
+    return links.repartition(max(tasks, 1), "link_name").mapInArrow(read, schema)
 
 
 def query_reader(connect: Callable[[Mapping], object], query: str) -> LinkRead:

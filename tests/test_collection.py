@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators.collect import collect_fleet
 from fleetlens.plans import collection
-from fleetlens.sources.fleet import query_reader
+from fleetlens.sources.fleet import TASKS_PER_CORE, query_reader
 from fleetlens.sources.remote import RemoteReadError, scan_remote
 
 # Made-up login; no database is ever reached with it.
@@ -41,6 +41,16 @@ def test_the_number_of_jobs_does_not_grow_with_the_fleet(spark, scratch):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_a_large_fleet_shares_a_bounded_number_of_tasks(spark, scratch):
+    spark.sparkContext.setJobGroup("large-fleet", "collect")
+    _, status = collect_fleet(spark, links(spark, 2000), lambda link: [], f"{scratch}/large", WHEN, COLUMNS)
+    assert status.filter("ok").count() == 2000
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("large-fleet") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_failed_links_leave_no_rows_and_are_retried(spark, scratch):
     def read(broken):
         def rows(link):
