@@ -7,6 +7,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,36 @@ def test_segments_are_the_cheapest():
         assert got == want or (penalty == 0 and trial % 3 and abs(price(got) - price(want)) < 1e-6), (trial, got, want)
 
 
+def test_series_of_any_lengths_are_cut_together_as_each_alone():
+    rng = np.random.default_rng(3)
+    for trial in range(40):
+        shortest = int(rng.integers(1, 9))
+        series = [np.repeat(rng.integers(0, 9, 60), int(rng.integers(4, 20)))[:n] + (0.0 if trial % 2 else rng.normal(0, 1, n))
+                  for n in rng.integers(shortest, 60, 5)]
+        penalties = rng.choice([1.0, 10.0], 5)
+        assert shifts.cut_together(series, penalties, shortest) == [
+            plain_segments(v, p, shortest) for v, p in zip(series, penalties)]
+
+
+def test_many_servers_share_a_cut_and_keep_their_own_hours(monkeypatch):
+    calls = []
+    monkeypatch.setattr(shifts, "TOGETHER", 300)
+    monkeypatch.setattr(shifts, "cut_together", lambda v, p, cut=shifts.cut_together: calls.append(len(v)) or cut(v, p))
+    start, sizes = np.datetime64("2026-12-01T00", "us"), [60, 1, 100, 2000, 30, 40] * 5
+    ids = np.repeat(np.arange(len(sizes)), sizes)
+    hour = np.concatenate([np.arange(n) for n in sizes])
+    level = np.where(hour >= 30, 9.0, 0.0) + hour % 2
+    rows = pa.table({"server_id": ids, "hour_start": start + hour.astype("timedelta64[h]"), "cpu_percent": level, "level": level})
+    got = pa.Table.from_batches(shifts._segments(iter(rows.to_batches(max_chunksize=70)))).to_pylist()
+    hours = {}
+    for r in got:
+        hours.setdefault(r["server_id"], []).append(r["hours"])
+        assert r["segment"] == len(hours[r["server_id"]]) and (r["shift"] is None) == (r["segment"] == 1)
+        assert r["last_hour"] - r["first_hour"] == dt.timedelta(hours=r["hours"] - 1)
+    assert list(hours.values()) == [[30, n - 30] if n >= 54 else [n] for n in sizes]
+    assert max(calls) > 1
+
+
 def test_planted_shifts_are_found_and_steady_load_has_none(spark):
     rng = random.Random(2)
     start, rows = dt.datetime(2026, 12, 1), []
