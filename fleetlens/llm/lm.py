@@ -13,6 +13,7 @@ weights, and the copies are averaged by their number of tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ class WindowNetwork:
 
     def _step(self, tokens: np.ndarray, at: np.ndarray, train: bool) -> np.ndarray:
         group, word = np.divmod(tokens[at], PER_CLASS)
-        order = np.argsort(group, kind="stable")
+        order = _order(group)
         at, group, word = at[order], group[order], word[order]
         near = [tokens[at + d] for d in AROUND]
         hidden = np.tanh(sum(self.embed[k][t] for k, t in enumerate(near)))
@@ -129,7 +130,7 @@ class WindowNetwork:
         if train:
             back *= 1 - hidden * hidden
             for k, t in enumerate(near):
-                by = np.argsort(t, kind="stable")
+                by = _order(t)
                 first = np.flatnonzero(np.r_[True, np.diff(t[by]) != 0])
                 self._move("embed", np.add.reduceat(back[by], first), (k, t[by][first]))
         out = np.empty_like(score)
@@ -145,19 +146,29 @@ class WindowNetwork:
         getattr(self, name)[where] -= RATE * gradient / np.sqrt(seen)
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of token or class numbers; short integers are sorted in linear time."""
+    return np.argsort(numbers.astype(np.int16), kind="stable")
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
+    # Halving takes whole columns at a time, which is faster than one short row after another.
+    most = x
+    while (half := most.shape[1] // 2) and most.shape[1] % 2 == 0:
+        most = np.maximum(most[:, :half], most[:, half:])
+    x = x - most.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
-    return np.maximum(x, 1e-12)
+    return np.maximum(x, 1e-12, out=x)
 
 
 def _tokens(texts: list, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all texts with edges between them, and the number of words of each."""
     flat, sizes = [EDGE, EDGE], []
     for text in texts:
-        own = [number.get(w, RARE) for w in (text or b"").split()]
+        own = (text or b"").split()
         sizes.append(len(own))
-        flat += own
+        flat += map(number.get, own, repeat(RARE))
         flat += (EDGE, EDGE)
     return np.array(flat, dtype=np.int32), np.array(sizes, dtype=np.int64)
 
