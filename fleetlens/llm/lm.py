@@ -13,14 +13,14 @@ weights, and the copies are averaged by their number of tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.quality import words
+from fleetlens.llm.ragged import list_array, offsets
 
 CLASSES = 32
 PER_CLASS = 32
@@ -35,31 +35,47 @@ BATCH = 8192
 RATE = 0.1
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in UTF-8, one after the other, and the number of words of each text."""
+    parts = pc.ascii_split_whitespace(texts)
+    flat = parts.flatten()
+    # White space at either end of a text leaves an empty part there.
+    full = pc.greater(pc.binary_length(flat), 0)
+    before = offsets(full.to_numpy(zero_copy_only=False))
+    sizes = np.diff(before[offsets(pc.fill_null(pc.list_value_length(parts), 0))])
+    return flat.filter(full).cast(pa.binary()), sizes
+
+
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word occurs in all documents, as (word in UTF-8, count)."""
-    return (docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy("word").count()
-            .select(F.col("word").cast("binary").alias("word"), "count").checkpoint())
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(_words(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays(found.flatten(), names=["word", "count"])
+    return (docs.select(F.lower(text)).mapInArrow(count, "word binary, count long")
+            .groupBy("word").agg(F.sum("count").alias("count")).checkpoint())
 
 
-def vocabulary(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """Numbers of the listed words, and how often each occurs.
+def vocabulary(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The listed words, and how often each number occurs.
 
-    Numbers below ``TOKENS`` are tokens.  ``RARE`` counts all words without
-    one, whether listed or not.
+    The numbers of the listed words start at 2, in their order.  Those below
+    ``TOKENS`` are tokens.  ``RARE`` counts all words without one, whether
+    listed or not.
     """
     top = counts.orderBy(F.desc("count"), "word").limit(TOKENS - 2).toPandas()
     sizes = counts.groupBy("count").agg(F.count("*").alias("n")).toPandas().sort_values("count", ascending=False)
     common = sizes["count"][sizes["n"].cumsum() <= LISTED]
-    number = {bytes(w): i for i, w in enumerate(top["word"], 2)}
+    words = [bytes(w) for w in top["word"]]
     often = [0, int((sizes["count"] * sizes["n"]).sum() - top["count"].sum()), *top["count"]]
     often += [0] * (TOKENS - len(often))
     if len(common):
-        listed = counts.filter(F.col("count") >= int(common.min())).toPandas()
+        listed, tokens = counts.filter(F.col("count") >= int(common.min())).toPandas(), set(words)
         for word, n in zip(map(bytes, listed["word"]), listed["count"]):
-            if word not in number:
-                number[word] = len(often)
+            if word not in tokens:
+                words.append(word)
                 often.append(n)
-    return number, np.array(often, dtype=np.float64)
+    return pa.array(words, pa.binary()), np.array(often, dtype=np.float64)
 
 
 class WindowNetwork:
@@ -106,9 +122,9 @@ class WindowNetwork:
         order = _order(group)
         at, group, word = at[order], group[order], word[order]
         near = [tokens[at + d] for d in AROUND]
-        hidden = np.tanh(sum(self.embed[k][t] for k, t in enumerate(near)))
+        hidden = np.tanh(sum(self.embed[k].take(t, axis=0) for k, t in enumerate(near)))
         rows = np.arange(len(at))
-        p = _softmax(hidden @ self.to_class + self.class_bias)
+        p = _softmax(_columns(hidden, self.to_class, self.class_bias))
         score = np.log(p[rows, group])
         back = np.empty_like(hidden)
         if train:
@@ -117,22 +133,26 @@ class WindowNetwork:
             self._move("to_class", hidden.T @ p)
             self._move("class_bias", p.sum(axis=0))
         bounds = np.searchsorted(group, np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
+        present = np.flatnonzero(np.diff(bounds))
+        to_word, word_bias = [], []
+        for c in present:
             s = slice(bounds[c], bounds[c + 1])
-            q = _softmax(hidden[s] @ self.to_word[c] + self.word_bias[c])
+            q = _softmax(_columns(hidden[s], self.to_word[c], self.word_bias[c]))
             own = rows[:bounds[c + 1] - bounds[c]]
             score[s] += np.log(q[own, word[s]])
             if train:
                 q[own, word[s]] -= 1
                 back[s] += q @ self.to_word[c].T
-                self._move("to_word", hidden[s].T @ q, c)
-                self._move("word_bias", q.sum(axis=0), c)
+                to_word.append(hidden[s].T @ q)
+                word_bias.append(q.sum(axis=0))
         if train:
+            self._move("to_word", np.stack(to_word), present)
+            self._move("word_bias", np.stack(word_bias), present)
             back *= 1 - hidden * hidden
             for k, t in enumerate(near):
                 by = _order(t)
-                first = np.flatnonzero(np.r_[True, np.diff(t[by]) != 0])
-                self._move("embed", np.add.reduceat(back[by], first), (k, t[by][first]))
+                first = np.flatnonzero(np.diff(t[by], prepend=-1))
+                self._move("embed", np.add.reduceat(back.take(by, axis=0), first), (k, t[by[first]]))
         out = np.empty_like(score)
         out[order] = score
         return out
@@ -151,58 +171,60 @@ def _order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.int16), kind="stable")
 
 
+def _columns(a: np.ndarray, b: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``a @ b + bias`` stored column by column: the rows are short, so work along them is faster on whole columns."""
+    out = b.T @ a.T
+    out += bias[:, None]
+    return out.T
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    # Halving takes whole columns at a time, which is faster than one short row after another.
-    most = x
-    while (half := most.shape[1] // 2) and most.shape[1] % 2 == 0:
-        most = np.maximum(most[:, :half], most[:, half:])
-    x = x - most.max(axis=1, keepdims=True)
+    x = x - x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
     return np.maximum(x, 1e-12, out=x)
 
 
-def _tokens(texts: list, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all texts with edges between them, and the number of words of each."""
-    flat, sizes = [EDGE, EDGE], []
-    for text in texts:
-        own = (text or b"").split()
-        sizes.append(len(own))
-        flat += map(number.get, own, repeat(RARE))
-        flat += (EDGE, EDGE)
-    return np.array(flat, dtype=np.int32), np.array(sizes, dtype=np.int64)
+    words, sizes = _words(texts)
+    # Words that are not listed have the index -1, which becomes RARE.
+    numbers = pc.fill_null(pc.index_in(words, value_set=listed), -1).to_numpy() + 2
+    flat = np.full(len(words) + 2 * len(sizes) + 2, EDGE, dtype=np.int32)
+    flat[np.arange(len(words)) + np.repeat(np.arange(2, 2 * len(sizes) + 2, 2), sizes)] = numbers
+    return flat, sizes
 
 
 def train_network(docs: DataFrame, text: str = "text", rounds: int = 1,
-                  counts: DataFrame | None = None) -> tuple[dict[bytes, int], np.ndarray, WindowNetwork]:
+                  counts: DataFrame | None = None) -> tuple[pa.Array, np.ndarray, WindowNetwork]:
     """Vocabulary and network trained on all documents, ``rounds`` times over.
 
     ``counts`` are those of ``count_words``, if known.
     """
     context = docs.sparkSession.sparkContext
-    number, often = vocabulary(count_words(docs, text) if counts is None else counts)
+    listed, often = vocabulary(count_words(docs, text) if counts is None else counts)
     network = WindowNetwork(often)
     for _ in range(rounds if often.sum() else 0):
-        start = context.broadcast((number, often, network.flat()))
+        start = context.broadcast((listed, often, network.flat()))
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number, often, flat = start.value
+            listed, often, flat = start.value
             own, n = WindowNetwork(often).load(flat), 0
             for batch in batches:
-                tokens, sizes = _tokens(batch.column(0).to_pylist(), number)
+                tokens, sizes = _tokens(batch.column(0), listed)
                 own.pass_over(np.where(tokens < TOKENS, tokens, RARE), train=True)
                 n += int(sizes.sum())
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.flat()], pa.list_(pa.float32()))],
                                                  names=["n", "weights"])
-        copies = docs.select(F.lower(text).cast("binary")).mapInArrow(improve, "n long, weights array<float>")
+        copies = docs.select(F.lower(text)).mapInArrow(improve, "n long, weights array<float>")
         mean = (copies.select("n", F.posexplode("weights").alias("at", "w")).groupBy("at")
                 .agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).orderBy("at").toPandas())
         network.load(mean["w"].to_numpy())
-    return number, often, network
+    return listed, often, network
 
 
-def score_function(docs: DataFrame, number: dict[bytes, int], often: np.ndarray, network: WindowNetwork):
+def score_function(docs: DataFrame, listed: pa.Array, often: np.ndarray, network: WindowNetwork):
     """Column function text -> struct<n_tokens, log_likelihood, n_unlisted>.
 
     The summed log-probability of all words of the whole text, each given
@@ -212,19 +234,19 @@ def score_function(docs: DataFrame, number: dict[bytes, int], often: np.ndarray,
     share = np.zeros(len(often))
     share[TOKENS:] = np.log(often[TOKENS:])
     share[[RARE, *range(TOKENS, len(often))]] -= np.log(max(often[RARE], 1))
-    shared = docs.sparkSession.sparkContext.broadcast((number, share, network))
+    shared = docs.sparkSession.sparkContext.broadcast((listed, share, network))
 
     @F.arrow_udf("struct<n_tokens:long, log_likelihood:double, n_unlisted:long>")
     def score(texts: pa.Array) -> pa.Array:
-        number, share, network = shared.value
-        tokens, sizes = _tokens(texts.to_pylist(), number)
+        listed, share, network = shared.value
+        tokens, sizes = _tokens(texts, listed)
         own = tokens[tokens != EDGE]
         each = network.pass_over(np.where(tokens < TOKENS, tokens, RARE)) + share[own]
         at = np.r_[0, np.cumsum(sizes)]
         ends, unlisted = np.r_[0, np.cumsum(each)], np.r_[0, np.cumsum(own == RARE)]
         return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(x[at[1:]] - x[at[:-1]]) for x in (ends, unlisted))],
                                           names=["n_tokens", "log_likelihood", "n_unlisted"])
-    return lambda text: score(F.lower(text).cast("binary"))
+    return lambda text: score(F.lower(text))
 
 
 def document_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rounds: int = 1) -> DataFrame:
@@ -233,18 +255,19 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     Every word counts with its own frequency, however rare it is.
     """
     counts = count_words(docs, text)
-    number, often, network = train_network(docs, text, rounds, counts)
-    score = score_function(docs, number, often, network)
-    shared = docs.sparkSession.sparkContext.broadcast(number)
+    listed, often, network = train_network(docs, text, rounds, counts)
+    score = score_function(docs, listed, often, network)
+    shared = docs.sparkSession.sparkContext.broadcast(listed)
 
     @F.arrow_udf("array<binary>")
     def unlisted(texts: pa.Array) -> pa.Array:
-        number = shared.value
-        return pa.array([[w for w in (t or b"").split() if w not in number] for t in texts.to_pylist()],
-                        pa.list_(pa.binary()))
+        words, sizes = _words(texts)
+        rare = pc.is_null(pc.index_in(words, value_set=shared.value))
+        before = offsets(rare.to_numpy(zero_copy_only=False))
+        return list_array(words.filter(rare), np.diff(before[offsets(sizes)]))
     # Rows that share id and text have the same mean, so they need no telling apart.
     key = F.xxhash64(id_col, text).alias("_key")
-    means = (docs.select(key, F.explode(unlisted(F.lower(text).cast("binary"))).alias("word")).join(counts, "word")
+    means = (docs.select(key, F.explode(unlisted(F.lower(text))).alias("word")).join(counts, "word")
              .groupBy("_key").agg(F.avg(F.log("count")).alias("_mean")))
     return (docs.select(id_col, key, score(text).alias("_s")).select(id_col, "_key", "_s.*").join(means, "_key", "left")
             .select(id_col, "n_tokens", (F.col("log_likelihood") + F.coalesce(F.col("_mean") * F.col("n_unlisted"), F.lit(0.0)))
