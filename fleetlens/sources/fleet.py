@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-# Runs on an executor: takes a link and returns its rows as mappings from column name to value.
-LinkRead = Callable[[Mapping], Iterable[Mapping]]
+# Runs on an executor: takes a link and returns its rows as mappings from column name to value,
+# or as Arrow batches, which cost far less per row.
+LinkRead = Callable[[Mapping], Iterable[Mapping] | Iterable[pa.RecordBatch]]
 ORIGIN = T.StructType([T.StructField("server_id", T.LongType()), T.StructField("link_name", T.StringType()),
                        T.StructField("collected_at", T.TimestampNTZType())])
 # Set on the one status row of each link, NULL on the rows that were read.
@@ -31,25 +32,34 @@ LINKS_PER_TASK = 8
 TASKS_PER_CORE = 32
 
 
+def _parts(rows: Iterable, columns: list[pa.Field]) -> Iterator[tuple[int, dict[str, pa.Array]]]:
+    """What a read returns, part by part: the number of rows and their columns by name."""
+    rows = iter(rows)
+    for first in rows:
+        if isinstance(first, pa.RecordBatch):
+            yield len(first), {f.name: first[f.name].cast(f.type) for f in columns if f.name in first.schema.names}
+        else:
+            part = [first, *islice(rows, BATCH_ROWS - 1)]
+            yield len(part), {f.name: pa.array([r.get(f.name) for r in part], f.type) for f in columns}
+
+
 def _read_link(link: Mapping, fetch: LinkRead, columns: T.StructType, types: pa.Schema,
                collected_at: dt.datetime) -> Iterator[pa.RecordBatch]:
     """The rows of one link, then its status row."""
     count, error = 0, None
 
-    def batch(rows: list[Mapping], **status) -> pa.RecordBatch:
+    def batch(n: int, own: Mapping[str, pa.Array], **status) -> pa.RecordBatch:
         same = {"server_id": link["server_id"], "link_name": link["link_name"], "collected_at": collected_at, **status}
         return pa.RecordBatch.from_arrays(
-            [pa.array([r.get(f.name) for r in rows] if f.name in columns.names else [same.get(f.name)] * len(rows), f.type)
-             for f in types], schema=types)
+            [own[f.name] if f.name in own else pa.repeat(pa.scalar(same.get(f.name), f.type), n) for f in types], schema=types)
     try:
-        rows = iter(fetch(link))
-        while part := list(islice(rows, BATCH_ROWS)):
-            yield batch(part)
-            count += len(part)
+        for n, own in _parts(fetch(link), [f for f in types if f.name in columns.names]):
+            yield batch(n, own)
+            count += n
     except Exception as exc:
         # Only the kind of error: messages of a database can hold the login.
         error = type(exc).__name__
-    yield batch([{}], ok=error is None, row_count=count if error is None else None, error=error)
+    yield batch(1, {}, ok=error is None, row_count=count if error is None else None, error=error)
 
 
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ its own, failed links are retried, nothing partly read is stored, and no secret
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -71,6 +72,17 @@ def test_failed_links_leave_no_rows_and_are_retried(spark, scratch):
     assert {r.server_id for r in rows.filter("name = 'again'").collect()} == {1, 2}
 
 
+def test_a_read_may_return_arrow_batches(spark, scratch):
+    def read(link):                                         # made up: the third server has a size that is no number
+        size = pa.array(["large"]) if link["server_id"] == 2 else pa.array([link["server_id"]], pa.int32())
+        yield pa.record_batch({"size": size, "more": pa.array(["ignored"])})
+        yield pa.record_batch({"name": pa.array(["b", None]), "size": pa.array([7, 8])})
+    rows, status = collect_fleet(spark, links(spark, 3), read, f"{scratch}/arrow", WHEN, COLUMNS)
+    assert {r.server_id: (r.ok, r.row_count) for r in status.collect()} == {0: (True, 3), 1: (True, 3), 2: (False, None)}
+    assert sorted((r.server_id, r.size, r.name, r.link_name, r.collected_at) for r in rows.collect()) == [
+        (i, s, n, f"srv-{i}", WHEN) for i in (0, 1) for s, n in ((i, None), (7, "b"), (8, None))]
+
+
 def test_links_with_like_names_keep_rows_of_their_own(spark, scratch):
     names = ["h.Sales DB", "h.Sales_DB", "h.sales-db"]
     like = spark.createDataFrame(list(enumerate(names)), "server_id long, link_name string")
